@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orchard.plans import schedule
+from orchard.operators import profiling
+from orchard.plans import orders as shop
+from orchard.plans import sales, schedule
 from orchard.sources.tables import read_table
 
 
@@ -110,3 +112,104 @@ buffer_what_if = _report(schedule.buffer_what_if)
 rebook_from_history = _report(schedule.rebook_from_history)
 turnaround_after_late = _report(schedule.turnaround_after_late)
 overrun_quantiles_approx = _report(schedule.overrun_quantiles_approx)
+
+
+# ---------------------------------------------------------------- sales
+
+
+def _sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.sales_fact(
+        read_table(spark, data_dir, "wholesale_orders"),
+        read_table(spark, data_dir, "order_channels"),
+        read_table(spark, data_dir, "customer_types"),
+    )
+
+
+def sales_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sales_fact(spark, data_dir)
+
+
+def sales_by_quarter_category_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.sales_by_quarter_category_type(_sales_fact(spark, data_dir))
+
+
+def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.sales_rollup(_sales_fact(spark, data_dir))
+
+
+def sales_quarter_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.sales_quarter_change(_sales_fact(spark, data_dir))
+
+
+# ---------------------------------------------------------------- shop orders
+
+
+def shop_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shop.orders_load(
+        read_table(spark, data_dir, "shop_orders"),
+        read_table(spark, data_dir, "shop_customers"),
+        read_table(spark, data_dir, "shop_order_items"),
+    )
+
+
+def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shop.repeat_customers(read_table(spark, data_dir, "shop_customers"))
+
+
+def order_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shop.order_date_range(read_table(spark, data_dir, "shop_orders"))
+
+
+def daily_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shop.daily_order_volume(read_table(spark, data_dir, "shop_orders"))
+
+
+def peak_order_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shop.peak_order_day(read_table(spark, data_dir, "shop_orders"))
+
+
+def weekday_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shop.weekday_order_volume(read_table(spark, data_dir, "shop_orders"))
+
+
+def orders_without_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shop.orders_without_items(
+        read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "shop_order_items"))
+
+
+# ---------------------------------------------------------------- profiles
+
+# The table each ready-made profile job describes; the operators take any DataFrame.
+PROFILED_TABLE = "shop_customers"
+DESCRIBED_TABLE = "shop_order_items"
+SHAPED_TABLE = "stock_prices"
+
+
+def column_profile(spark: SparkSession, data_dir: str, table: str = PROFILED_TABLE) -> DataFrame:
+    return profiling.column_profile(read_table(spark, data_dir, table))
+
+
+def distinct_profile(spark: SparkSession, data_dir: str, table: str = PROFILED_TABLE) -> DataFrame:
+    return profiling.distinct_profile(read_table(spark, data_dir, table))
+
+
+def approx_distinct_profile(spark: SparkSession, data_dir: str,
+                            table: str = PROFILED_TABLE) -> DataFrame:
+    return profiling.approx_distinct_profile(read_table(spark, data_dir, table))
+
+
+def candidate_keys(spark: SparkSession, data_dir: str, table: str = PROFILED_TABLE) -> DataFrame:
+    return profiling.candidate_keys(read_table(spark, data_dir, table))
+
+
+def describe_profile(spark: SparkSession, data_dir: str, table: str = DESCRIBED_TABLE) -> DataFrame:
+    return profiling.describe_profile(read_table(spark, data_dir, table))
+
+
+def approx_describe_profile(spark: SparkSession, data_dir: str,
+                            table: str = DESCRIBED_TABLE) -> DataFrame:
+    return profiling.approx_describe_profile(read_table(spark, data_dir, table))
+
+
+def table_shape(spark: SparkSession, data_dir: str, table: str = SHAPED_TABLE) -> DataFrame:
+    return profiling.table_shape(read_table(spark, data_dir, table))

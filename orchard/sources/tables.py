@@ -7,6 +7,8 @@ Parquet column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,6 +48,12 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+def declared_columns(name: str) -> list[tuple[str, str]]:
+    """(column, DDL type) pairs of a declared table, without needing a session."""
+    parts = re.split(r",\s*(?![^()]*\))", SCHEMAS[name])
+    return [tuple(p.strip().split(" ", 1)) for p in parts]
+
+
 def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
