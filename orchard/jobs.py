@@ -7,11 +7,14 @@ from the raw tables, so its work grows with the data it reads.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orchard.operators import profiling
 from orchard.plans import orders as shop
-from orchard.plans import sales, schedule
+from orchard.plans import catalog, sales, schedule
+from orchard.session import state_folder
 from orchard.sources.tables import read_table
 
 
@@ -213,3 +216,96 @@ def approx_describe_profile(spark: SparkSession, data_dir: str,
 
 def table_shape(spark: SparkSession, data_dir: str, table: str = SHAPED_TABLE) -> DataFrame:
     return profiling.table_shape(read_table(spark, data_dir, table))
+
+
+# ---------------------------------------------------------------- book catalog
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "crawl_pages")
+
+
+def _nominees(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = _pages(spark, data_dir)
+    return catalog.category_nominees(catalog.category_links(pages), pages)
+
+
+def _book_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = _pages(spark, data_dir)
+    return catalog.book_details(_nominees(spark, data_dir), catalog.book_fields(pages))
+
+
+def page_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.page_elements_links(_pages(spark, data_dir))
+
+
+def category_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.category_links(_pages(spark, data_dir))
+
+
+def category_nominees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _nominees(spark, data_dir)
+
+
+def page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.page_rejects(_nominees(spark, data_dir), _pages(spark, data_dir))
+
+
+def _book_columns(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    return catalog.book_fields(_pages(spark, data_dir)).select("book_url", *cols)
+
+
+def book_title_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _book_columns(spark, data_dir, "title", "author")
+
+
+def book_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _book_columns(spark, data_dir, "avg_rating", "ratings", "reviews")
+
+
+def book_edition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _book_columns(spark, data_dir, "pages", "publication_date")
+
+
+def book_price_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _book_columns(spark, data_dir, "kindle_price")
+
+
+def book_author_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _book_columns(spark, data_dir, "books", "followers", "books_count", "followers_count")
+
+
+def book_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _book_details(spark, data_dir)
+
+
+def books_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.books_clean(_book_details(spark, data_dir)).select(
+        "category_url", "book_id", "publication_date", "avg_rating", "price", "numeric_pages")
+
+
+def books_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.books_ranked(_book_details(spark, data_dir))
+
+
+def rating_sum_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.rating_sum_by_category(catalog.books_clean(_book_details(spark, data_dir)))
+
+
+def votes_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.votes_by_category(_book_details(spark, data_dir))
+
+
+def repeated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.repeated_titles(_book_details(spark, data_dir))
+
+
+def vote_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.vote_correlations(_book_details(spark, data_dir))
+
+
+def catalog_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ranked catalog and the rejected links as CSV in a new folder under the
+    checkpoint root, and return the catalog as read back from its CSV file."""
+    out_dir = f"{state_folder(spark, 'catalog_build', data_dir)}/{uuid.uuid4().hex}"
+    catalog_path, _ = catalog.write_catalog(_pages(spark, data_dir), out_dir)
+    return catalog.read_catalog(spark, catalog_path)
