@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orchard.operators import profiling
 from orchard.plans import orders as shop
-from orchard.plans import catalog, sales, schedule
+from orchard.plans import catalog, sales, schedule, series
 from orchard.session import state_folder
-from orchard.sources.tables import read_table
+from orchard.sources.tables import declared_columns, read_table
 
 
 # ---------------------------------------------------------------- schedule
@@ -309,3 +309,152 @@ def catalog_build(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = f"{state_folder(spark, 'catalog_build', data_dir)}/{uuid.uuid4().hex}"
     catalog_path, _ = catalog.write_catalog(_pages(spark, data_dir), out_dir)
     return catalog.read_catalog(spark, catalog_path)
+
+
+# ---------------------------------------------------------------- time series
+
+SERIES_TABLE = "stock_prices"
+
+
+def _series_grid(spark: SparkSession, data_dir: str, table: str):
+    key, unit = series.SERIES_TABLES[table]
+    names = [c for c, _ in declared_columns(table)][2:]
+    raw = series.standardize(read_table(spark, data_dir, table), key, names)
+    return series.regular_grid(raw, unit), names, unit
+
+
+def _split_grid(spark: SparkSession, data_dir: str, table: str):
+    grid, names, unit = _series_grid(spark, data_dir, table)
+    return series.holdout(grid), names, unit
+
+
+def _moments(spark: SparkSession, data_dir: str, table: str):
+    split, names, unit = _split_grid(spark, data_dir, table)
+    return series.moments(split), names
+
+
+def series_grid(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE) -> DataFrame:
+    return series.grid_rows(_series_grid(spark, data_dir, table)[0])
+
+
+def holdout_split(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE) -> DataFrame:
+    return series.holdout_rows(_split_grid(spark, data_dir, table)[0])
+
+
+def lagged_series(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE,
+                  p: int = 12) -> DataFrame:
+    grid, names, _ = _series_grid(spark, data_dir, table)
+    return series.lagged(grid, names, p)
+
+
+def series_correlation(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE) -> DataFrame:
+    grid, names, _ = _series_grid(spark, data_dir, table)
+    return series.correlations(grid, names)
+
+
+def var_fit(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE, p: int = 1) -> DataFrame:
+    mom, names = _moments(spark, data_dir, table)
+    return series.var_fit(mom, names, p)
+
+
+def var_summary(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE,
+                p: int = 1) -> DataFrame:
+    return series.var_summary(_moments(spark, data_dir, table)[0], p)
+
+
+def var_lag_scan(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE) -> DataFrame:
+    return series.var_lag_scan(_moments(spark, data_dir, table)[0])
+
+
+def var_select_order(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE) -> DataFrame:
+    return series.var_select_order(_moments(spark, data_dir, table)[0])
+
+
+def granger_tests(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE) -> DataFrame:
+    mom, names = _moments(spark, data_dir, table)
+    return series.granger(mom, names)
+
+
+def granger_matrix(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE) -> DataFrame:
+    mom, names = _moments(spark, data_dir, table)
+    return series.granger_matrix(series.granger(mom, names), names)
+
+
+def johansen_trace(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE,
+                   alpha: float = 0.05) -> DataFrame:
+    return series.johansen(_moments(spark, data_dir, table)[0], alpha=alpha)
+
+
+def adf_test(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE) -> DataFrame:
+    mom, names = _moments(spark, data_dir, table)
+    return series.adf(mom, names)
+
+
+def _residuals(spark: SparkSession, data_dir: str, table: str, p: int) -> DataFrame:
+    split, names, _ = _split_grid(spark, data_dir, table)
+    coefs = series.var_coefficients(series.moments(split), p)
+    return series.var_residuals(split, coefs, names, p)
+
+
+def var_residuals(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE,
+                  p: int = 1) -> DataFrame:
+    return _residuals(spark, data_dir, table, p).drop("period")
+
+
+def durbin_watson(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE,
+                  p: int = 1) -> DataFrame:
+    return series.durbin_watson(_residuals(spark, data_dir, table, p))
+
+
+def _forecasts(spark: SparkSession, data_dir: str, table: str, p: int = 1, steps: int = 7):
+    split, names, unit = _split_grid(spark, data_dir, table)
+    coefs = series.var_coefficients(series.moments(split), p)
+    return series.var_forecast(split, coefs, names, unit, p, steps), split, names
+
+
+def var_forecast(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE) -> DataFrame:
+    return _forecasts(spark, data_dir, table)[0]
+
+
+def forecast_vs_actual(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE) -> DataFrame:
+    fc, split, names = _forecasts(spark, data_dir, table)
+    return series.forecast_vs_actual(fc, split, names)
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE) -> DataFrame:
+    fc, split, names = _forecasts(spark, data_dir, table)
+    return series.forecast_accuracy(series.forecast_vs_actual(fc, split, names))
+
+
+def var_forecast_job(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE) -> DataFrame:
+    """Grid, split, fit VAR(1), forecast the held-out week and score it.
+
+    Writes the gridded series (CSV with the time as a column), the forecasts and
+    the accuracy table (Parquet) into a new folder under the checkpoint root, and
+    returns the accuracy table as read back.  Every series gets accuracy rows;
+    a series whose fit is singular or too short gets null metrics.
+    """
+    out_dir = f"{state_folder(spark, 'var_forecast_job', data_dir, table)}/{uuid.uuid4().hex}"
+    key, unit = series.SERIES_TABLES[table]
+    names = [c for c, _ in declared_columns(table)][2:]
+    raw = series.standardize(read_table(spark, data_dir, table), key, names)
+    grid = series.regular_grid(raw, unit)
+    grid.select(series.KEY, "ts", *series.VALUES, "filled").write.mode("errorifexists") \
+        .option("header", True).csv(f"{out_dir}/grid")
+    # later stages read the saved grid back, so they neither recompute it nor
+    # depend on its lineage
+    grid = spark.read.parquet(_save(grid, f"{out_dir}/grid_table"))
+    split = series.holdout(grid)
+    coefs = series.var_coefficients(series.moments(split), 1)
+    forecasts = series.var_forecast(split, coefs, names, unit, 1, 7)
+    forecasts.write.mode("errorifexists").parquet(f"{out_dir}/forecasts")
+    forecasts = spark.read.parquet(f"{out_dir}/forecasts")
+    accuracy = series.all_keys_accuracy(
+        series.forecast_accuracy(series.forecast_vs_actual(forecasts, split, names)), grid, names)
+    accuracy.write.mode("errorifexists").parquet(f"{out_dir}/accuracy")
+    return spark.read.parquet(f"{out_dir}/accuracy")
+
+
+def _save(df: DataFrame, path: str) -> str:
+    df.write.mode("errorifexists").parquet(path)
+    return path
