@@ -9,8 +9,9 @@ their windows per (key, block):
 * :func:`fill_gaps` fills nulls from the latest earlier value (or, before the
   first value, from the earliest later one), carrying values across blocks
   through a per-block summary that is ``block`` times smaller than the data;
-* :func:`with_lags` copies the last ``depth`` rows of each block into the next
-  block as a halo, so lags near a block boundary are exact.
+* :func:`with_lags` copies the rows that the first ``depth`` positions of a
+  block look back to into that block as a halo, so lags near a block boundary
+  are exact.
 
 Positions must be dense integers from 0 within each key (the period index of a
 regular grid).
@@ -90,19 +91,14 @@ def fill_gaps(df: DataFrame, keys: list[str], position: str, cols: list[str],
 
 def with_halo(df: DataFrame, position: str, depth: Column | int,
               block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Rows tagged with ``_block``, plus copies (``_halo`` true) of each block's last
-    ``depth`` rows placed in the next block."""
+    """Rows tagged with ``_block``, plus copies (``_halo`` true) in every later block
+    whose first ``depth`` positions reach back to them."""
     depth_col = depth if isinstance(depth, Column) else F.lit(depth)
     pos = F.col(position)
     blk = block_of(pos, block)
-    return df.select(
-        "*",
-        F.explode(
-            F.when(pos % block >= F.lit(block) - depth_col,
-                   F.array(F.struct(blk.alias("_block"), F.lit(False).alias("_halo")),
-                           F.struct((blk + 1).alias("_block"), F.lit(True).alias("_halo"))))
-            .otherwise(F.array(F.struct(blk.alias("_block"), F.lit(False).alias("_halo"))))
-        ).alias("_copy")).select("*", "_copy._block", "_copy._halo").drop("_copy")
+    reach = block_of(pos + depth_col, block)
+    return (df.select("*", F.explode(F.sequence(blk, reach)).alias("_block"))
+            .withColumn("_halo", F.col("_block") != blk))
 
 
 def with_lags(df: DataFrame, keys: list[str], position: str, cols: list[str], depth: int,

@@ -233,9 +233,12 @@ def _to_moments(row) -> st.Moments:
                       shift=np.asarray(row["shift"], dtype=float), gram=gram, head=head)
 
 
-def solve_per_series(mom: DataFrame, solver, schema: StructType) -> DataFrame:
-    """Apply ``solver(key, Moments) -> list[dict]`` to every series' moment row."""
-    names = [f.name for f in schema.fields]
+def solve_per_series(mom: DataFrame, solver, schema: str) -> DataFrame:
+    """Apply ``solver(Moments) -> list[dict]`` to every series' moment row.
+
+    ``schema`` is the DDL of the output rows (flat columns, series_key first).
+    """
+    names = [part.strip().split(" ")[0] for part in schema.split(",")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -249,8 +252,8 @@ def solve_per_series(mom: DataFrame, solver, schema: StructType) -> DataFrame:
     return mom.mapInPandas(run, schema)
 
 
-def _schema(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+def _schema(ddl: str) -> str:
+    return ddl
 
 
 VAR_FIT_SCHEMA = _schema("series_key bigint, equation string, regressor string, estimate double, "
