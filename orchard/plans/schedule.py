@@ -92,14 +92,9 @@ def flag(cond: Column) -> Column:
 
 # ---------------------------------------------------------------- ingest
 
-def clean_cases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Type the raw export: (accepted cases, rejected rows with their reason).
-
-    Exact repeated rows are dropped first, so accepted plus rejected rows equal
-    the distinct input rows.  Blank text is NULL; other text that does not parse
-    sends the row to the rejects with every failing column named.
-    """
-    distinct = raw.select(*CASE_COLUMNS).dropDuplicates()
+def parse_cases(raw: DataFrame) -> DataFrame:
+    """Parse the date and time text of every row; row by row, so it also runs on a
+    stream.  Adds ``reason``: empty when the row parses, else every failing column."""
     text = {"encounter_date": blank_to_null(F.col("encounter_date"))}
     text.update({c: blank_to_null(F.col(c)) for c in TIME_COLUMNS})
     parsed = {"encounter_date": parse_short_date(text["encounter_date"])}
@@ -109,16 +104,31 @@ def clean_cases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(text[c].isNotNull() & parsed[c].isNull(), F.lit(f"unparseable {c}"))
         for c in ["encounter_date", *TIME_COLUMNS]
     ]
-    staged = distinct.withColumns(
+    return raw.select(*CASE_COLUMNS).withColumns(
         {f"_p_{c}": v for c, v in parsed.items()}
     ).withColumn("reason", F.concat_ws("; ", *problems))
 
-    accepted = staged.where(F.col("reason") == "").select(
+
+def accepted_cases(staged: DataFrame) -> DataFrame:
+    return staged.where(F.col("reason") == "").select(
         *[F.col(f"_p_{c}").alias(c) if f"_p_{c}" in staged.columns else F.col(c)
           for c in CASE_COLUMNS]
     )
-    rejects = staged.where(F.col("reason") != "").select(*CASE_COLUMNS, "reason")
-    return accepted, rejects
+
+
+def rejected_cases(staged: DataFrame) -> DataFrame:
+    return staged.where(F.col("reason") != "").select(*CASE_COLUMNS, "reason")
+
+
+def clean_cases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Type the raw export: (accepted cases, rejected rows with their reason).
+
+    Exact repeated rows are dropped first, so accepted plus rejected rows equal
+    the distinct input rows.  Blank text is NULL; other text that does not parse
+    sends the row to the rejects with every failing column named.
+    """
+    staged = parse_cases(raw.select(*CASE_COLUMNS).dropDuplicates())
+    return accepted_cases(staged), rejected_cases(staged)
 
 
 # ---------------------------------------------------------------- enrichment
