@@ -304,3 +304,13 @@ def test_moments_do_not_depend_on_blocks(spark, sf001):
                     series.adf(mom, names).orderBy("series_key", "variable").toPandas()))
     for a, b in zip(out[0], out[1]):
         pd.testing.assert_frame_equal(a, b, rtol=1e-6)
+
+
+@pytest.mark.parametrize("name", ["series_grid", "holdout_split", "series_correlation", "lagged_series"])
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_grid_jobs_match_reference_sql(spark, data_root, name, folder):
+    from orchard.plans import series_reference_sql as sref
+    from reference import assert_same_rows
+    data_dir = os.path.join(data_root, folder)
+    sql = getattr(sref, f"{name.upper()}_SQL")
+    assert_same_rows(getattr(jobs, name)(spark, data_dir), data_dir, sql, digits=9)
