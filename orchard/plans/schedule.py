@@ -16,8 +16,10 @@ from orchard.functions.timeparse import (
     add_minutes,
     blank_to_null,
     minutes_between,
-    parse_clock_time,
-    parse_short_date,
+    clock_fields,
+    clock_from_fields,
+    date_from_fields,
+    short_date_fields,
     weekday_sunday0,
 )
 from orchard.operators.quantiles import box_stats, exact_quantiles
@@ -94,19 +96,26 @@ def flag(cond: Column) -> Column:
 
 def parse_cases(raw: DataFrame) -> DataFrame:
     """Parse the date and time text of every row; row by row, so it also runs on a
-    stream.  Adds ``reason``: empty when the row parses, else every failing column."""
-    text = {"encounter_date": blank_to_null(F.col("encounter_date"))}
-    text.update({c: blank_to_null(F.col(c)) for c in TIME_COLUMNS})
-    parsed = {"encounter_date": parse_short_date(text["encounter_date"])}
-    parsed.update({c: parse_clock_time(text[c]) for c in TIME_COLUMNS})
+    stream.  Adds ``reason``: empty when the row parses, else every failing column.
 
+    Text, fields and values are built in successive projections so each regular
+    expression runs once per value.
+    """
+    parsed_cols = ["encounter_date", *TIME_COLUMNS]
+    text = raw.select(*CASE_COLUMNS,
+                      *[blank_to_null(F.col(c)).alias(f"_t_{c}") for c in parsed_cols])
+    fields = text.select(
+        "*", short_date_fields(F.col("_t_encounter_date")).alias("_f_encounter_date"),
+        *[clock_fields(F.col(f"_t_{c}")).alias(f"_f_{c}") for c in TIME_COLUMNS])
+    values = fields.select(
+        "*", date_from_fields(F.col("_f_encounter_date")).alias("_p_encounter_date"),
+        *[clock_from_fields(F.col(f"_f_{c}")).alias(f"_p_{c}") for c in TIME_COLUMNS])
     problems = [
-        F.when(text[c].isNotNull() & parsed[c].isNull(), F.lit(f"unparseable {c}"))
-        for c in ["encounter_date", *TIME_COLUMNS]
+        F.when(F.col(f"_t_{c}").isNotNull() & F.col(f"_p_{c}").isNull(), F.lit(f"unparseable {c}"))
+        for c in parsed_cols
     ]
-    return raw.select(*CASE_COLUMNS).withColumns(
-        {f"_p_{c}": v for c, v in parsed.items()}
-    ).withColumn("reason", F.concat_ws("; ", *problems))
+    return values.select(*CASE_COLUMNS, *[f"_p_{c}" for c in parsed_cols],
+                         F.concat_ws("; ", *problems).alias("reason"))
 
 
 def accepted_cases(staged: DataFrame) -> DataFrame:
@@ -127,7 +136,12 @@ def clean_cases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     the distinct input rows.  Blank text is NULL; other text that does not parse
     sends the row to the rejects with every failing column named.
     """
-    staged = parse_cases(raw.select(*CASE_COLUMNS).dropDuplicates())
+    # Parse first, then drop repeated rows by their original text: parsing is a
+    # function of the row, so this equals parsing the distinct rows, and the
+    # parse runs in the scan stage's projection rather than inside the
+    # aggregate's result expressions (which would compile into one oversized,
+    # never-JIT-compiled method).
+    staged = parse_cases(raw.select(*CASE_COLUMNS)).dropDuplicates(CASE_COLUMNS)
     return accepted_cases(staged), rejected_cases(staged)
 
 

@@ -96,4 +96,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         if have[field.name] != field.dataType:
             c = c.cast(field.dataType)
         cols.append(c.alias(field.name))
-    return df.select(*cols)
+    return spread(df.select(*cols))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer partitions than the cluster has cores.
+
+    A file written as a single row group is read by one task, which would leave
+    every other core idle for the first stage of a job.  Large inputs scan as
+    many partitions and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
