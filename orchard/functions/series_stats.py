@@ -60,17 +60,47 @@ def chi2_sf(x: float, df: int) -> float:
     return min(1.0, total)
 
 
+def beta_reg(a: float, b: float, x: float) -> float:
+    """Regularized incomplete beta function I_x(a, b), by its continued fraction
+    (modified Lentz), using the symmetry I_x(a, b) = 1 - I_{1-x}(b, a) where
+    the fraction converges slowly."""
+    if x <= 0:
+        return 0.0
+    if x >= 1:
+        return 1.0
+    if x > (a + 1) / (a + b + 2):
+        return 1.0 - beta_reg(b, a, 1.0 - x)
+    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
+                 + a * math.log(x) + b * math.log1p(-x))
+    tiny = 1e-300
+    c, d = 1.0, 1.0 - (a + b) * x / (a + 1)
+    d = 1.0 / (d if abs(d) > tiny else tiny)
+    h = d
+    for m in range(1, 500):
+        for num in (m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)),
+                    -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))):
+            d = 1.0 + num * d
+            d = 1.0 / (d if abs(d) > tiny else tiny)
+            c = 1.0 + num / c
+            c = c if abs(c) > tiny else tiny
+            h *= d * c
+        if abs(d * c - 1.0) < 1e-15:
+            break
+    return math.exp(log_front) * h / a
+
+
+def f_sf(x: float, d1: int, d2: int) -> float:
+    """Upper tail of the F law with d1 and d2 degrees of freedom."""
+    if x <= 0:
+        return 1.0
+    return beta_reg(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * x))
+
+
 def adf_kmax(t_train: int) -> int:
     """Largest augmentation lag the unit-root test searches (Schwert's rule, capped)."""
     return min(math.ceil(12.0 * (t_train / 100.0) ** 0.25), t_train // 2 - 2)
 
 
-def lag_depth(t_train: int) -> int:
-    """Lags of the levels a series' moments keep: enough for order-12 models and
-    for the unit-root test's deepest augmentation."""
-    return max(12, adf_kmax(max(t_train, 0)) + 1)
-
-
 @dataclass
 class Moments:
     periods: int          # T, whole grid
@@ -298,7 +328,35 @@ def forecast(coef: np.ndarray, history: np.ndarray, steps: int) -> np.ndarray:
 # ------------------------------------------------------------------ tests
 
 
-def granger_rows(mom: Moments, names: list[str], maxlag: int) -> list[dict]:
+GRANGER_TESTS = ("ssr_chi2test", "lrtest", "ssr_ftest", "params_ftest")
+
+
+def granger_statistic(ssr_r: float, ssr_u: float, n: int, lag: int, test: str):
+    """Statistic and p-value of one Granger test from the restricted and full fits.
+
+    ssr_chi2test: n(SSRr − SSRu)/SSRu against χ²(L); lrtest: n·ln(SSRr/SSRu)
+    against χ²(L); ssr_ftest and params_ftest (equal for least squares):
+    ((SSRr − SSRu)/L)/(SSRu/(n − 2L − 1)) against F(L, n − 2L − 1).
+    """
+    if test == "ssr_chi2test":
+        stat = n * (ssr_r - ssr_u) / ssr_u
+        return stat, chi2_sf(stat, lag)
+    if test == "lrtest":
+        stat = n * math.log(ssr_r / ssr_u)
+        return stat, chi2_sf(stat, lag)
+    if test in ("ssr_ftest", "params_ftest"):
+        dof = n - 2 * lag - 1
+        if dof <= 0:
+            return None, None
+        stat = ((ssr_r - ssr_u) / lag) / (ssr_u / dof)
+        return stat, f_sf(stat, lag, dof)
+    raise ValueError(f"unknown Granger test {test!r}; use one of {GRANGER_TESTS}")
+
+
+def granger_rows(mom: Moments, names: list[str], maxlag: int,
+                 test: str = "ssr_chi2test") -> list[dict]:
+    if test not in GRANGER_TESTS:
+        raise ValueError(f"unknown Granger test {test!r}; use one of {GRANGER_TESTS}")
     rows = []
     too_short = mom.periods <= 3 * maxlag + 1
     for yv in range(K):
@@ -315,8 +373,7 @@ def granger_rows(mom: Moments, names: list[str], maxlag: int) -> list[dict]:
                     fr = ols(g, n, np.array(own), y)
                     fu = ols(g, n, np.array(joint), y)
                     if fr is not None and fu is not None and fu.ee[0, 0] > 0:
-                        stat = n * (fr.ee[0, 0] - fu.ee[0, 0]) / fu.ee[0, 0]
-                        pval = chi2_sf(stat, lag)
+                        stat, pval = granger_statistic(fr.ee[0, 0], fu.ee[0, 0], n, lag, test)
                 rows.append({"response": names[yv], "predictor": names[xv], "lag": lag,
                              "statistic": stat, "p_value": pval})
     return rows

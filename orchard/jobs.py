@@ -370,14 +370,16 @@ def var_select_order(spark: SparkSession, data_dir: str, table: str = SERIES_TAB
     return series.var_select_order(_moments(spark, data_dir, table)[0])
 
 
-def granger_tests(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE) -> DataFrame:
+def granger_tests(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE,
+                  test: str = "ssr_chi2test") -> DataFrame:
     mom, names = _moments(spark, data_dir, table)
-    return series.granger(mom, names)
+    return series.granger(mom, names, test=test)
 
 
-def granger_matrix(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE) -> DataFrame:
+def granger_matrix(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE,
+                   test: str = "ssr_chi2test") -> DataFrame:
     mom, names = _moments(spark, data_dir, table)
-    return series.granger_matrix(series.granger(mom, names), names)
+    return series.granger_matrix(series.granger(mom, names, test=test), names)
 
 
 def johansen_trace(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE,

@@ -305,8 +305,13 @@ def var_coefficients(mom: DataFrame, p: int = 1) -> DataFrame:
     return solve_per_series(mom, lambda m: _coef_row(m, p), COEF_SCHEMA)
 
 
-def granger(mom: DataFrame, names: list[str], maxlag: int = 12) -> DataFrame:
-    return solve_per_series(mom, lambda m: st.granger_rows(m, names, maxlag), GRANGER_SCHEMA)
+def granger(mom: DataFrame, names: list[str], maxlag: int = 12,
+            test: str = "ssr_chi2test") -> DataFrame:
+    """Granger causality per series, ordered pair and lag; ``test`` is one of
+    ssr_chi2test (default), lrtest, ssr_ftest or params_ftest."""
+    if test not in st.GRANGER_TESTS:
+        raise ValueError(f"unknown Granger test {test!r}; use one of {st.GRANGER_TESTS}")
+    return solve_per_series(mom, lambda m: st.granger_rows(m, names, maxlag, test), GRANGER_SCHEMA)
 
 
 def granger_matrix(tests: DataFrame, names: list[str]) -> DataFrame:

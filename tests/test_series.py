@@ -314,3 +314,37 @@ def test_grid_jobs_match_reference_sql(spark, data_root, name, folder):
     data_dir = os.path.join(data_root, folder)
     sql = getattr(sref, f"{name.upper()}_SQL")
     assert_same_rows(getattr(jobs, name)(spark, data_dir), data_dir, sql, digits=9)
+
+
+def test_f_tail_closed_form_and_symmetry():
+    for x in (0.3, 1.0, 4.0):
+        for d2 in (5, 40, 300):
+            assert close(st.f_sf(x, 2, d2), (1 + 2 * x / d2) ** (-d2 / 2), 1e-10)
+    # F(1, d) is the square of Student's t(d); for d = 1 (Cauchy) the tail is closed-form
+    for t in (0.5, 2.0):
+        assert close(st.f_sf(t * t, 1, 1), 1 - 2 * math.atan(t) / math.pi, 1e-10)
+    assert close(st.beta_reg(2.5, 4.0, 0.3) + st.beta_reg(4.0, 2.5, 0.7), 1.0, 1e-12)
+
+
+@pytest.mark.parametrize("test", ["lrtest", "ssr_ftest", "params_ftest"])
+def test_granger_variants(spark, sf001, stock, test):
+    grid, names = stock
+    out = jobs.granger_tests(spark, sf001, test=test).toPandas()
+    for k, y in grid.items():
+        for lag in (2, 7):
+            t = len(y)
+            own = np.column_stack([np.ones(t - lag)] + [y[lag - j: t - j, 1] for j in range(1, lag + 1)])
+            joint = np.column_stack([own] + [y[lag - j: t - j, 0] for j in range(1, lag + 1)])
+            _, er = lstsq_ssr(own, y[lag:, 1])
+            _, eu = lstsq_ssr(joint, y[lag:, 1])
+            n = t - lag
+            r_ssr, u_ssr = er @ er, eu @ eu
+            if test == "lrtest":
+                stat, p = n * math.log(r_ssr / u_ssr), None
+            else:
+                dof = n - 2 * lag - 1
+                stat = ((r_ssr - u_ssr) / lag) / (u_ssr / dof)
+            r = out[(out.series_key == k) & (out.response == names[1])
+                    & (out.predictor == names[0]) & (out.lag == lag)].iloc[0]
+            assert close(r.statistic, stat, 1e-6)
+            assert 0.0 <= r.p_value <= 1.0
