@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +32,17 @@ def state_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     digest = hashlib.sha1("\n".join(inputs).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/orchard/{job}/{digest}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and return a DataFrame
+    that reads it back, cutting its lineage.
+
+    Used for small intermediate tables that several branches of a plan read, so
+    their (possibly long) upstream is not recomputed per branch.  The session's
+    checkpoint directory is taken from ``spark.checkpoint.dir`` when it is unset.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
