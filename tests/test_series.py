@@ -201,9 +201,7 @@ def test_johansen(spark, sf001, stock):
             assert r.reject == (trace > r.critical_value)
 
 
-def test_adf(spark, sf001, stock):
-    grid, names = stock
-    out = jobs.adf_test(spark, sf001).toPandas()
+def check_adf(out, grid, names):
     for key, y in grid.items():
         for v, name in enumerate(names):
             x = y[:-7, v]
@@ -234,6 +232,28 @@ def test_adf(spark, sf001, stock):
             assert close(r.p_value, st.adf_p_value(beta[1] / se), 1e-6)
 
 
+def test_adf(spark, sf001, stock):
+    grid, names = stock
+    check_adf(jobs.adf_test(spark, sf001).toPandas(), grid, names)
+
+
+def test_adf_and_granger_on_hourly_counts(spark, sf0001):
+    grid, names = brute_grid(sf0001, "web_traffic")
+    check_adf(jobs.adf_test(spark, sf0001, table="web_traffic").toPandas(), grid, names)
+    tests = jobs.granger_tests(spark, sf0001, table="web_traffic").toPandas()
+    for k, y in grid.items():
+        lag = 12
+        t = len(y)
+        own = np.column_stack([np.ones(t - lag)] + [y[lag - j: t - j, 2] for j in range(1, lag + 1)])
+        joint = np.column_stack([own] + [y[lag - j: t - j, 1] for j in range(1, lag + 1)])
+        _, er = lstsq_ssr(own, y[lag:, 2])
+        _, eu = lstsq_ssr(joint, y[lag:, 2])
+        stat = (t - lag) * (er @ er - eu @ eu) / (eu @ eu)
+        r = tests[(tests.series_key == k) & (tests.response == names[2])
+                  & (tests.predictor == names[1]) & (tests.lag == lag)].iloc[0]
+        assert close(r.statistic, stat, 1e-6)
+
+
 def test_forecasts_residuals_and_accuracy(spark, sf001, stock):
     grid, names = stock
     fc = jobs.forecast_vs_actual(spark, sf001).toPandas()
