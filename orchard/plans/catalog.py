@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.functions.html_select import Field, Records, Select
+from orchard.session import materialize
 from orchard.operators.pages import (extract_usable, good_fetches, site_of, strip_text,
                                      usable_page_elements)
 
@@ -303,11 +304,17 @@ CATALOG_COLUMNS = ["category", "book_id", "book_url", "title", "author", "avg_ra
                    "votes", "genre_rank", "overall_rank", "price", "numeric_pages"]
 
 
-def catalog(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The typed, ranked catalog of nominated books and the report of rejected links."""
+def catalog(pages: DataFrame, keep=None) -> tuple[DataFrame, DataFrame]:
+    """The typed, ranked catalog of nominated books and the report of rejected links.
+
+    ``keep`` (for example :func:`orchard.session.materialize`) is applied to the
+    nominee and detail tables, which several outputs read; by default the plan
+    stays lazy.
+    """
+    keep = keep or (lambda df: df)
     links = category_links(pages)
-    nominees = category_nominees(links, pages)
-    details = book_details(nominees, book_fields(pages))
+    nominees = keep(category_nominees(links, pages))
+    details = keep(book_details(nominees, book_fields(pages)))
     ranks = books_ranked(details).select("category_url", "book_id", "genre_rank", "overall_rank")
     table = books_clean(details).join(ranks, ["category_url", "book_id"]).select(*CATALOG_COLUMNS)
     return table, page_rejects(nominees, pages)
@@ -319,8 +326,10 @@ def write_catalog(pages: DataFrame, out_dir: str) -> tuple[str, str]:
     The catalog goes to ``out_dir/catalog`` as CSV with a header row (no index
     column); rejected links to ``out_dir/rejects`` as CSV.  Returns both paths.
     The folder must not exist yet, so no earlier output is ever replaced.
+    Nominees and book details (one row per nominee) are checkpointed once, so
+    the pages are parsed once for both outputs.
     """
-    table, rejects = catalog(pages)
+    table, rejects = catalog(pages, keep=materialize)
     catalog_path, rejects_path = f"{out_dir}/catalog", f"{out_dir}/rejects"
     rejects.write.mode("errorifexists").option("header", True).csv(rejects_path)
     table.write.mode("errorifexists").option("header", True).csv(catalog_path)
