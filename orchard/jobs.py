@@ -440,12 +440,11 @@ def var_forecast_job(spark: SparkSession, data_dir: str, table: str = SERIES_TAB
     key, unit = series.SERIES_TABLES[table]
     names = [c for c, _ in declared_columns(table)][2:]
     raw = series.standardize(read_table(spark, data_dir, table), key, names)
-    grid = series.regular_grid(raw, unit)
+    # the grid is computed once into Parquet; the CSV copy and every later stage
+    # read it back, so they neither recompute it nor depend on its lineage
+    grid = spark.read.parquet(_save(series.regular_grid(raw, unit), f"{out_dir}/grid_table"))
     grid.select(series.KEY, "ts", *series.VALUES, "filled").write.mode("errorifexists") \
         .option("header", True).csv(f"{out_dir}/grid")
-    # later stages read the saved grid back, so they neither recompute it nor
-    # depend on its lineage
-    grid = spark.read.parquet(_save(grid, f"{out_dir}/grid_table"))
     split = series.holdout(grid)
     coefs = series.var_coefficients(series.moments(split), 1)
     forecasts = series.var_forecast(split, coefs, names, unit, 1, 7)
