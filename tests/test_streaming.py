@@ -76,3 +76,40 @@ def test_daily_order_counts_match_batch(spark, sf0001):
     got = ingest.read_daily_order_counts(spark, out)
     want = jobs.daily_order_volume(spark, sf0001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_case_ingest_replays_a_batch_that_failed_halfway(spark, sf0001, monkeypatch):
+    from orchard.plans import schedule
+
+    landing, out, checkpoint = _runs(spark)
+    rows = read_table(spark, sf0001, "surgical_cases")
+    for part in range(3):
+        _land(rows, landing, "encounter_id", part)
+
+    real = schedule.rejected_cases
+    calls = {"n": 0}
+
+    def fail_on_second_batch(batch):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            # the cases of this batch are written, its rejects are not: a crash halfway
+            raise RuntimeError("simulated crash")
+        return real(batch)
+
+    monkeypatch.setattr(schedule, "rejected_cases", fail_on_second_batch)
+    query = ingest.start_case_ingest(spark, landing, out, checkpoint, max_files_per_batch=4)
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert calls["n"] == 2
+    monkeypatch.setattr(schedule, "rejected_cases", real)
+    ingest.start_case_ingest(spark, landing, out, checkpoint).awaitTermination()
+
+    got, want = ingest.read_cases(spark, out), jobs.cases_ingest(spark, sf0001)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    got_rejects = ingest.read_case_rejects(spark, out)
+    want_rejects = jobs.cases_ingest_rejects(spark, sf0001)
+    assert got_rejects.exceptAll(want_rejects).count() == 0
+    assert want_rejects.exceptAll(got_rejects).count() == 0
