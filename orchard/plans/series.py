@@ -177,10 +177,12 @@ def _block_moments(pdf: pd.DataFrame) -> pd.DataFrame:
     per = period[idx]
     out = []
     tail = per >= depth
+    upper = np.triu_indices(d)
     for split, mask in (("train", tail & (per < t_train)), ("test", tail & (per >= t_train))):
         if mask.any():
             zz = z[mask]
-            out.append((key, split, -1, (zz.T @ zz).ravel()))
+            # the sums are symmetric: keep the upper triangle, row by row
+            out.append((key, split, -1, (zz.T @ zz)[upper]))
     for i in np.nonzero(~tail)[0]:
         out.append((key, "head_train" if per[i] < t_train else "head_test", int(per[i]), z[i].copy()))
     return pd.DataFrame(out, columns=["series_key", "kind", "period", "m"])
@@ -190,7 +192,8 @@ def moments(split_grid: DataFrame, n_test: int = HOLDOUT, block: int = DEFAULT_B
     """One row per series with everything its regressions need.
 
     Columns: series_key, periods, t_train, depth, shift (3), train and test sums
-    (flattened d×d) and head rows (period, split, vector).
+    (upper triangles of the symmetric d×d matrices) and head rows (period,
+    split, vector).
     """
     t_train = train_periods(n_test)
     depth = F.greatest(F.lit(12), F.least(
@@ -218,13 +221,18 @@ def moments(split_grid: DataFrame, n_test: int = HOLDOUT, block: int = DEFAULT_B
 def _to_moments(row) -> st.Moments:
     depth = int(row["depth"])
     d = 1 + st.K * (depth + 1)
-    gram = {}
+    upper = np.triu_indices(d)
+    tri = {}
     cells = row["cells"]
     if cells is not None:
         for cell in cells:
-            m = gram.setdefault(cell["kind"], np.zeros(d * d))
+            m = tri.setdefault(cell["kind"], np.zeros(len(upper[0])))
             m[int(cell["pos"])] = cell["x"]
-    gram = {k: v.reshape(d, d) for k, v in gram.items()}
+    gram = {}
+    for kind, vals in tri.items():
+        m = np.zeros((d, d))
+        m[upper] = vals
+        gram[kind] = m + m.T - np.diag(np.diag(m))
     head = []
     if row["head"] is not None:
         for h in row["head"]:
