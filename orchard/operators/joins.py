@@ -1,0 +1,26 @@
+"""Join helpers: broadcast a side only once its size is proven small.
+
+A broadcast copies one side of a join to every executor, so it is only safe
+for a side whose size does not grow with the data.  Lookup tables such as sales
+channels are expected to be tiny, but a bad input must not turn into an
+out-of-memory error on every executor.  :func:`small_side` counts at most
+``max_rows + 1`` rows of the side (a bounded job that stops reading early) and
+hints a broadcast only when the count stays within the bound; otherwise the
+side is returned unchanged and Catalyst / adaptive execution choose the join
+strategy from measured sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# rows a lookup side may have and still be broadcast by hint
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` as is."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

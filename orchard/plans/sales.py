@@ -1,7 +1,8 @@
 """Wholesale sales: the wide order table turned into a labelled sales fact, and its cubes.
 
-The two dimension tables are fixed-size lookups (a handful of channels and customer
-types), so they are broadcast; the fact is joined *before* the six-fold unpivot so
+The two dimension tables are lookups (a handful of channels and customer types);
+each is broadcast once a bounded count proves it small, else the join is left to
+Catalyst and adaptive execution. The fact is joined *before* the six-fold unpivot so
 the join sees one row per order, and the unpivot itself is an `Expand` with no shuffle.
 """
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orchard.functions.timeparse import parse_iso_date_prefix
+from orchard.operators.joins import small_side
 from orchard.sources.tables import check_columns, schema_of
 
 # Category label and the wide column that holds its amount, in output order.
@@ -45,8 +47,8 @@ def sales_fact(orders: DataFrame, channels: DataFrame, customer_types: DataFrame
         "order_month": F.trunc(cleaned, "month"),
     })
     labelled = (dated
-                .join(F.broadcast(channels), "channel_id", "left")
-                .join(F.broadcast(customer_types), "customer_type_id", "left"))
+                .join(small_side(channels), "channel_id", "left")
+                .join(small_side(customer_types), "customer_type_id", "left"))
     ids = [c for c in FACT_COLUMNS if c not in ("category", "sales")]
     wide = labelled.select(*ids, *[F.col(src).alias(label) for label, src in CATEGORIES])
     long = wide.unpivot(ids, [label for label, _ in CATEGORIES], "category", "sales")

@@ -1,0 +1,33 @@
+"""The size-checked broadcast hint: given only to sides within the row bound."""
+
+from orchard.operators.joins import small_side
+
+
+def _join_plan(spark, side, max_rows):
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    joined = big.join(small_side(side, max_rows), "k", "left")
+    return joined, joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_small_side_is_broadcast(spark):
+    prior = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        side = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "k long, label string")
+        joined, plan = _join_plan(spark, side, max_rows=3)
+        assert "BroadcastHashJoin" in plan
+        assert joined.count() == 1001
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", prior)
+
+
+def test_side_over_bound_is_not_hinted(spark):
+    prior = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        side = spark.range(5).selectExpr("id as k", "'x' as label")
+        joined, plan = _join_plan(spark, side, max_rows=4)
+        assert "BroadcastHashJoin" not in plan
+        assert joined.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", prior)
