@@ -214,34 +214,42 @@ def books_clean(details: DataFrame) -> DataFrame:
     })
 
 
-def _mean_tie_rank(order_col: str, partition: list[str]):
-    """Rank by ``order_col`` descending where ties share the mean of their positions
-    (truncated); NULL values get NULL and take no position."""
-    by_value = Window.partitionBy(*partition, order_col)
-    ordered = Window.partitionBy(*partition).orderBy(F.col(order_col).desc_nulls_last())
-    ahead = F.rank().over(ordered) - 1
-    ties = F.count(F.lit(1)).over(by_value)
-    return F.when(F.col(order_col).isNotNull(),
-                  (ahead + F.floor((ties + 1) / 2)).cast("bigint"))
+def _mean_tie_rank(df: DataFrame, order_col: str, partition: list[str], name: str) -> DataFrame:
+    """Add ``name``: the rank by ``order_col`` descending within ``partition``, where
+    ties share the mean of their positions (truncated); NULL values get NULL.
+
+    Rows are counted per (partition, value) with a partially aggregated grouping;
+    the rows ahead of a value are a running sum over the distinct values only, and
+    the ranks are joined back.  No step sorts or buffers the rows of a partition,
+    so a partition holding most of the rows is still spread over many tasks.
+    """
+    per_value = (df.where(F.col(order_col).isNotNull())
+                 .groupBy(*partition, order_col).agg(F.count(F.lit(1)).alias("_ties")))
+    higher = (Window.partitionBy(*partition).orderBy(F.col(order_col).desc())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ahead = F.coalesce(F.sum("_ties").over(higher), F.lit(0))
+    ranks = per_value.select(
+        *[F.col(c).alias(f"_r_{c}") for c in [*partition, order_col]],
+        (ahead + F.floor((F.col("_ties") + 1) / 2)).cast("bigint").alias(name))
+    # a NULL partition value is a group of its own, as in a window's PARTITION BY
+    on = [df[c].eqNullSafe(ranks[f"_r_{c}"]) for c in partition]
+    cond = df[order_col] == ranks[f"_r_{order_col}"]
+    for c in on:
+        cond = cond & c
+    return df.join(ranks, cond, "left").drop(*[f"_r_{c}" for c in [*partition, order_col]])
 
 
 def books_ranked(details: DataFrame) -> DataFrame:
     """Rank within the category text (``genre_rank``) and over all rows (``overall_rank``).
 
-    The overall rank is computed without a global sort of the rows: rows are
-    counted per vote value (partially aggregated), the count of rows with more
-    votes is a running sum over the distinct values, and it is joined back.
+    Both ranks are computed without sorting the rows: rows are counted per vote
+    value (partially aggregated), the count of rows with more votes is a running
+    sum over the distinct values, and it is joined back.
     """
-    ranked = details.withColumn("genre_rank", _mean_tie_rank("votes", ["category"]))
-    per_value = (details.where(F.col("votes").isNotNull())
-                 .groupBy("votes").agg(F.count(F.lit(1)).alias("ties")))
-    higher = Window.orderBy(F.col("votes").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    overall = per_value.select(
-        "votes",
-        (F.coalesce(F.sum("ties").over(higher), F.lit(0)) + F.floor((F.col("ties") + 1) / 2))
-        .cast("bigint").alias("overall_rank"))
-    return (ranked.join(overall, "votes", "left")
-            .select("category_url", "book_id", "category", "votes", "genre_rank", "overall_rank"))
+    ranked = _mean_tie_rank(details, "votes", ["category"], "genre_rank")
+    ranked = _mean_tie_rank(ranked, "votes", [], "overall_rank")
+    return ranked.select("category_url", "book_id", "category", "votes", "genre_rank",
+                         "overall_rank")
 
 
 def rating_sum_by_category(clean: DataFrame) -> DataFrame:

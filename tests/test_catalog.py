@@ -227,3 +227,25 @@ def test_page_elements(pages):
         "/book/show/1.One", "/book/show/3.Three", "/book/show/4.Four", "/book/show/5.Five",
         "/book/show/6.Six"]
     assert [r.position for r in rows] == [1, 2, 3, 4, 5]
+
+
+def test_ranks_match_brute_force_with_null_categories(spark):
+    rows = [("a", 3), ("a", 3), ("a", 1), (None, 3), (None, 2), (None, None), ("b", None),
+            ("b", 7), (None, 2), ("a", 7)]
+    df = spark.createDataFrame(
+        [(f"u{i}", str(i), c, v) for i, (c, v) in enumerate(rows)],
+        "category_url string, book_id string, category string, votes bigint")
+
+    def mean_tie(values, v):
+        if v is None:
+            return None
+        ahead = sum(1 for x in values if x is not None and x > v)
+        ties = sum(1 for x in values if x == v)
+        return ahead + (ties + 1) // 2
+
+    want = sorted(
+        (str(i), mean_tie([v2 for c2, v2 in rows if c2 == c], v), mean_tie([v2 for _, v2 in rows], v))
+        for i, (c, v) in enumerate(rows))
+    got = sorted((r.book_id, r.genre_rank, r.overall_rank)
+                 for r in catalog.books_ranked(df).collect())
+    assert got == want
