@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.functions.html_select import Field, Records, Select
+from orchard.operators.quantiles import ranked_histogram
 from orchard.session import materialize
 from orchard.operators.pages import (extract_usable, good_fetches, site_of, strip_text,
                                      usable_page_elements)
@@ -239,6 +240,24 @@ def _mean_tie_rank(df: DataFrame, order_col: str, partition: list[str], name: st
     return df.join(ranks, cond, "left").drop(*[f"_r_{c}" for c in [*partition, order_col]])
 
 
+def _overall_rank(df: DataFrame, order_col: str, name: str) -> DataFrame:
+    """(value, rank) over all rows, descending with mean-of-positions ties.
+
+    There is no partition to spread a window over, so the distinct values are
+    cut into sketch ranges and ranked per range with offsets from the ranges
+    below (the exact-quantile ranking); no task holds every distinct value.
+    """
+    hist = (df.where(F.col(order_col).isNotNull())
+            .groupBy(F.col(order_col).alias("v")).agg(F.count(F.lit(1)).alias("c"))
+            .withColumn("_all", F.lit(0)))
+    ranked, sizes = ranked_histogram(hist, ["_all"])
+    # rows with a larger value are those ranked above this value's span
+    ahead = F.col("n") - F.col("hi")
+    return ranked.join(sizes, "_all").select(
+        F.col("v").alias(order_col),
+        (ahead + F.floor((F.col("c") + 1) / 2)).cast("bigint").alias(name))
+
+
 def books_ranked(details: DataFrame) -> DataFrame:
     """Rank within the category text (``genre_rank``) and over all rows (``overall_rank``).
 
@@ -247,7 +266,7 @@ def books_ranked(details: DataFrame) -> DataFrame:
     sum over the distinct values, and it is joined back.
     """
     ranked = _mean_tie_rank(details, "votes", ["category"], "genre_rank")
-    ranked = _mean_tie_rank(ranked, "votes", [], "overall_rank")
+    ranked = ranked.join(_overall_rank(details, "votes", "overall_rank"), "votes", "left")
     return ranked.select("category_url", "book_id", "category", "votes", "genre_rank",
                          "overall_rank")
 
