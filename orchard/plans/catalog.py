@@ -16,7 +16,7 @@ everything after that is column expressions, joins and windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orchard.functions.html_select import Field, Records, Select
@@ -215,58 +215,48 @@ def books_clean(details: DataFrame) -> DataFrame:
     })
 
 
-def _mean_tie_rank(df: DataFrame, order_col: str, partition: list[str], name: str) -> DataFrame:
-    """Add ``name``: the rank by ``order_col`` descending within ``partition``, where
-    ties share the mean of their positions (truncated); NULL values get NULL.
+# scope key of the rank over all rows; category scopes are JSON objects, so never equal it
+_ALL_ROWS = "*"
 
-    Rows are counted per (partition, value) with a partially aggregated grouping;
-    the rows ahead of a value are a running sum over the distinct values only, and
-    the ranks are joined back.  No step sorts or buffers the rows of a partition,
-    so a partition holding most of the rows is still spread over many tasks.
-    """
-    per_value = (df.where(F.col(order_col).isNotNull())
-                 .groupBy(*partition, order_col).agg(F.count(F.lit(1)).alias("_ties")))
-    higher = (Window.partitionBy(*partition).orderBy(F.col(order_col).desc())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    ahead = F.coalesce(F.sum("_ties").over(higher), F.lit(0))
-    ranks = per_value.select(
-        *[F.col(c).alias(f"_r_{c}") for c in [*partition, order_col]],
-        (ahead + F.floor((F.col("_ties") + 1) / 2)).cast("bigint").alias(name))
-    # a NULL partition value is a group of its own, as in a window's PARTITION BY
-    on = [df[c].eqNullSafe(ranks[f"_r_{c}"]) for c in partition]
-    cond = df[order_col] == ranks[f"_r_{order_col}"]
-    for c in on:
-        cond = cond & c
-    return df.join(ranks, cond, "left").drop(*[f"_r_{c}" for c in [*partition, order_col]])
-
-
-def _overall_rank(df: DataFrame, order_col: str, name: str) -> DataFrame:
-    """(value, rank) over all rows, descending with mean-of-positions ties.
-
-    There is no partition to spread a window over, so the distinct values are
-    cut into sketch ranges and ranked per range with offsets from the ranges
-    below (the exact-quantile ranking); no task holds every distinct value.
+
+def _scope_ranks(df: DataFrame, order_col: str, partition: list[str]) -> DataFrame:
+    """(_scope, order_col, rank) for every scope: each ``partition`` value and all rows.
+
+    The rank is by ``order_col`` descending, ties sharing the mean of their
+    positions (truncated).  Rows are counted per (scope, value) with a partially
+    aggregated grouping; the distinct values of each scope are cut into sketch
+    ranges and ranked per range with offsets from the ranges below (the
+    exact-quantile ranking).  No step sorts the rows, and no task holds every
+    distinct value of a scope, so a category holding most rows is still spread.
+    A NULL partition value is a scope of its own, as in a window's PARTITION BY.
     """
+    scope = F.to_json(F.struct(*partition))
     hist = (df.where(F.col(order_col).isNotNull())
-            .groupBy(F.col(order_col).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-            .withColumn("_all", F.lit(0)))
-    ranked, sizes = ranked_histogram(hist, ["_all"])
+            .select(F.explode(F.array(scope, F.lit(_ALL_ROWS))).alias("_scope"),
+                    F.col(order_col).alias("v"))
+            .groupBy("_scope", "v").agg(F.count(F.lit(1)).alias("c")))
+    ranked, sizes = ranked_histogram(hist, ["_scope"])
     # rows with a larger value are those ranked above this value's span
     ahead = F.col("n") - F.col("hi")
-    return ranked.join(sizes, "_all").select(
-        F.col("v").alias(order_col),
-        (ahead + F.floor((F.col("c") + 1) / 2)).cast("bigint").alias(name))
+    return ranked.join(sizes, "_scope").select(
+        "_scope", F.col("v").alias(order_col),
+        (ahead + F.floor((F.col("c") + 1) / 2)).cast("bigint").alias("rank"))
 
 
 def books_ranked(details: DataFrame) -> DataFrame:
     """Rank within the category text (``genre_rank``) and over all rows (``overall_rank``).
 
-    Both ranks are computed without sorting the rows: rows are counted per vote
-    value (partially aggregated), the count of rows with more votes is a running
-    sum over the distinct values, and it is joined back.
+    Both ranks come from one per-(scope, vote value) histogram ranked in sketch
+    ranges (see ``_scope_ranks``) and are joined back on the vote value; NULL
+    votes get NULL ranks.
     """
-    ranked = _mean_tie_rank(details, "votes", ["category"], "genre_rank")
-    ranked = ranked.join(_overall_rank(details, "votes", "overall_rank"), "votes", "left")
+    ranks = _scope_ranks(details, "votes", ["category"])
+    genre = ranks.where(F.col("_scope") != _ALL_ROWS).withColumnRenamed("rank", "genre_rank")
+    overall = (ranks.where(F.col("_scope") == _ALL_ROWS).drop("_scope")
+               .withColumnRenamed("rank", "overall_rank"))
+    keyed = details.withColumn("_scope", F.to_json(F.struct("category")))
+    ranked = (keyed.join(genre, ["_scope", "votes"], "left")
+              .join(overall, "votes", "left"))
     return ranked.select("category_url", "book_id", "category", "votes", "genre_rank",
                          "overall_rank")
 

@@ -249,3 +249,32 @@ def test_ranks_match_brute_force_with_null_categories(spark):
     got = sorted((r.book_id, r.genre_rank, r.overall_rank)
                  for r in catalog.books_ranked(df).collect())
     assert got == want
+
+
+def test_ranks_match_brute_force_over_many_values(spark):
+    import random
+    rnd = random.Random(7)
+    # one category holds most rows and far more distinct values than sketch ranges
+    rows = [(rnd.choice(["big"] * 8 + ["small", None]), rnd.choice([None] + list(range(400))))
+            for _ in range(3000)]
+    df = spark.createDataFrame(
+        [(f"u{i}", str(i), c, v) for i, (c, v) in enumerate(rows)],
+        "category_url string, book_id string, category string, votes bigint")
+
+    def ranks_of(values):
+        counts = {}
+        for v in values:
+            if v is not None:
+                counts[v] = counts.get(v, 0) + 1
+        out, ahead = {}, 0
+        for v in sorted(counts, reverse=True):
+            out[v] = ahead + (counts[v] + 1) // 2
+            ahead += counts[v]
+        return out
+
+    overall = ranks_of([v for _, v in rows])
+    genre = {c: ranks_of([v for c2, v in rows if c2 == c]) for c in {c for c, _ in rows}}
+    want = sorted((str(i), genre[c].get(v), overall.get(v)) for i, (c, v) in enumerate(rows))
+    got = sorted((r.book_id, r.genre_rank, r.overall_rank)
+                 for r in catalog.books_ranked(df).collect())
+    assert got == want
