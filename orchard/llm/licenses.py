@@ -60,7 +60,7 @@ def scan(
     ))
     every = F.array(*map(F.lit, sorted({p for k in known for p in k.pairs})))
     # dice = 2 common / (a + b) >= t needs min(a, b) / max(a, b) >= t / (2 - t)
-    ratio = threshold / (2 - threshold)
+    ratio = threshold / (2 - threshold) - 1e-9  # sizes right on the bound stay in
     sizes = [len(k.pairs) for k in known]
     longest = 2 * max(len(notice) for _, notice in notices or templates())
 
