@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from orchard.session import materialize
 
 BLOCKS = 256
+#: parts that each source is split into when its documents meet the plan
+SPREAD = 32
 
 
 def count_tokens(text: Column) -> Column:
@@ -145,10 +147,15 @@ def mix(
     used = F.col("passes") + F.when(
         (F.col("visit") < F.col("last_visit")) | ((F.col("visit") == F.col("last_visit")) & (F.col("hash") <= F.col("last_hash"))), 1
     ).otherwise(0)
+    # the plan has one row per source; a copy for each part keeps a large source out of a single task
+    targets = plan.select(
+        F.col("source").alias("of"), "tokens", "quota", "passes", "last_visit", "last_hash",
+        F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"),
+    )
     placed = (
         rows.withColumn("hash", _dealt(doc_id, text))
-        .join(plan.select(F.col("source").alias("of"), "tokens", "quota", "passes", "last_visit", "last_hash"), source.eqNullSafe(F.col("of")))
         .withColumn("block", F.pmod("hash", F.lit(BLOCKS)))
+        .join(targets, source.eqNullSafe(F.col("of")) & (F.pmod("block", F.lit(SPREAD)) == F.col("part")))
         .withColumn("visit", _visit(F.col("block"), F.col("of"), F.col("passes")))
         .withColumn("times", used)
         .where("times > 0")
