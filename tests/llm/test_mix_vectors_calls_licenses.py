@@ -102,7 +102,8 @@ def test_license_scan_against_plain_dice(spark):
             changed = list(words)
             changed[draw.randrange(len(words))] = draw.choice(["other", "", "License"])
             lines.append(" ".join(changed))
-    wrapped = notices[5][1].replace(" ", "\n", 12)
+    words = notices[5][1].split()
+    wrapped = "\n".join(" ".join(words[k : k + 8]) for k in range(0, len(words), 8))
     rows = [(i, f"Some text before.\n{line}\r\nand after") for i, line in enumerate(lines)] + [(900, None), (901, ""), (902, f"Title\n\n{wrapped}\n\nEnd")]
     got = licenses.scan(spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as passage", "2 as pairs")).collect()
     found = {(r.doc_id, r.passage): (r.license, round(r.dice, 9)) for r in got}
