@@ -10,14 +10,21 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orchard.operators import profiling
 from orchard.plans import orders as shop
 from orchard.plans import catalog, sales, schedule, series
-from orchard.session import state_folder
+from orchard.session import new_folder, state_folder
+from orchard.sources.files import export_table
 from orchard.sources.tables import declared_columns, read_table
 
 
+def _saved(df: DataFrame, folder: str, table: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a table to ``folder/table`` as Parquet and return what was written."""
+    return df.sparkSession.read.parquet(export_table(df, f"{folder}/{table}", partition_by=partition_by))
+
+
 # ---------------------------------------------------------------- schedule
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +36,13 @@ def _report_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.cases_with_gaps(_cases(spark, data_dir))
 
 
-def cases_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cases(spark, data_dir)
+def cases_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed ``cases`` and the ``rejects`` under ``out_dir`` (default: a new folder
+    under the checkpoint root) and return the cases."""
+    folder = out_dir or new_folder(spark, "cases_ingest")
+    accepted, rejects = schedule.clean_cases(read_table(spark, data_dir, "surgical_cases"))
+    export_table(rejects, f"{folder}/rejects")
+    return _saved(accepted, folder, "cases")
 
 
 def cases_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +50,12 @@ def cases_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects
 
 
-def cases_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schedule.enrich_cases(_cases(spark, data_dir))
+def cases_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the enriched ``cases`` under ``out_dir``, in a folder for each month, and return them."""
+    enriched = schedule.enrich_cases(_cases(spark, data_dir))
+    by_month = enriched.withColumn("encounter_month", F.date_format("encounter_date", "yyyy-MM"))
+    saved = _saved(by_month, out_dir or new_folder(spark, "cases_enrich"), "cases", ("encounter_month",))
+    return saved.select(enriched.columns)
 
 
 def case_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +144,9 @@ def _sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sales_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _sales_fact(spark, data_dir)
+def sales_fact_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the ``sales_fact`` table under ``out_dir`` and return it."""
+    return _saved(_sales_fact(spark, data_dir), out_dir or new_folder(spark, "sales_fact_build"), "sales_fact")
 
 
 def sales_by_quarter_category_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,12 +164,32 @@ def sales_quarter_change(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- shop orders
 
 
-def shop_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shop.orders_load(
-        read_table(spark, data_dir, "shop_orders"),
-        read_table(spark, data_dir, "shop_customers"),
-        read_table(spark, data_dir, "shop_order_items"),
-    )
+def _shop_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return tuple(read_table(spark, data_dir, t) for t in ("shop_orders", "shop_customers", "shop_order_items"))
+
+
+def _save_broken_links(orders: DataFrame, customers: DataFrame, items: DataFrame, folder: str) -> None:
+    export_table(shop.orders_without_customer(orders, customers), f"{folder}/orders_without_customer")
+    export_table(shop.items_without_order(items, orders), f"{folder}/items_without_order")
+
+
+def shop_orders_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write typed ``orders``, ``customers`` and ``items`` under ``out_dir``, with the orders
+    and items whose customer or order is missing beside them, and return the orders."""
+    orders, customers, items = _shop_tables(spark, data_dir)
+    folder = out_dir or new_folder(spark, "shop_orders_load")
+    _save_broken_links(orders, customers, items, folder)
+    export_table(customers, f"{folder}/customers")
+    export_table(items, f"{folder}/items")
+    return _saved(shop.orders_load(orders, customers, items), folder, "orders")
+
+
+def shop_reference_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count broken links between the shop's exports; the orders without a customer and the
+    items without an order are written under ``out_dir``."""
+    tables = _shop_tables(spark, data_dir)
+    _save_broken_links(*tables, out_dir or new_folder(spark, "shop_reference_check"))
+    return shop.reference_check(*tables)
 
 
 def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:

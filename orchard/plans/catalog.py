@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orchard.functions.html_select import Field, Records, Select
+from orchard.functions.statistics import pearson
 from orchard.operators.quantiles import ranked_histogram
 from orchard.session import materialize
+from orchard.sources.files import export_table
 from orchard.operators.pages import (extract_usable, good_fetches, site_of, strip_text,
                                      usable_page_elements)
 
@@ -287,20 +289,6 @@ def repeated_titles(details: DataFrame) -> DataFrame:
             .select("category_url", "book_id", "title", "category"))
 
 
-def _corr(x: str, y: str):
-    """Pearson correlation over rows where both are non-null; NULL with fewer than two
-    such rows or a constant side."""
-    both = F.col(x).isNotNull() & F.col(y).isNotNull()
-    xs = F.when(both, F.col(x).cast("double"))
-    ys = F.when(both, F.col(y).cast("double"))
-    n = F.count(xs)
-    sx, sy = F.sum(xs), F.sum(ys)
-    cov = F.sum(xs * ys) - sx * sy / n
-    vx = F.sum(xs * xs) - sx * sx / n
-    vy = F.sum(ys * ys) - sy * sy / n
-    return F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
-
-
 def vote_correlations(details: DataFrame) -> DataFrame:
     """Correlation of votes with the average rating, the rating count and the review count."""
     typed = details.select(
@@ -309,9 +297,9 @@ def vote_correlations(details: DataFrame) -> DataFrame:
         _digits_number(F.col("ratings")).alias("rating_count"),
         _digits_number(F.col("reviews")).alias("review_count"))
     return typed.agg(
-        _corr("votes", "avg_rating").alias("corr_votes_rating"),
-        _corr("votes", "rating_count").alias("corr_votes_ratings_count"),
-        _corr("votes", "review_count").alias("corr_votes_reviews_count"),
+        pearson(F.col("votes"), F.col("avg_rating")).alias("corr_votes_rating"),
+        pearson(F.col("votes"), F.col("rating_count")).alias("corr_votes_ratings_count"),
+        pearson(F.col("votes"), F.col("review_count")).alias("corr_votes_reviews_count"),
         F.count(F.when(F.col("votes").isNotNull() & F.col("avg_rating").isNotNull(), 1))
         .alias("pairs"))
 
@@ -348,8 +336,8 @@ def write_catalog(pages: DataFrame, out_dir: str) -> tuple[str, str]:
     """
     table, rejects = catalog(pages, keep=materialize)
     catalog_path, rejects_path = f"{out_dir}/catalog", f"{out_dir}/rejects"
-    rejects.write.mode("errorifexists").option("header", True).csv(rejects_path)
-    table.write.mode("errorifexists").option("header", True).csv(catalog_path)
+    export_table(rejects, rejects_path, "csv")
+    export_table(table, catalog_path, "csv")
     return catalog_path, rejects_path
 
 
@@ -361,8 +349,9 @@ CATALOG_CSV_SCHEMA = (
 
 
 def read_catalog(spark, catalog_path: str) -> DataFrame:
-    """Read a written catalog back with its declared types."""
+    """Read a written catalog back with its declared types; titles may hold line breaks."""
     return (spark.read.option("header", True).option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .schema(CATALOG_CSV_SCHEMA).csv(catalog_path))
 
 

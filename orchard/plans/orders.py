@@ -36,14 +36,40 @@ def orders_load(orders: DataFrame, customers: DataFrame, items: DataFrame) -> Da
     )
 
 
+def _unlinked(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Rows whose key is on no row of the other table, columns in their order."""
+    return rows.join(others.select(key), key, "left_anti").select(rows.columns)
+
+
 def orders_without_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders whose customer_id has no customer row."""
-    return orders.join(customers.select("customer_id"), "customer_id", "left_anti")
+    return _unlinked(orders, customers, "customer_id")
 
 
 def items_without_order(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Item rows whose order_id has no order row."""
-    return items.join(orders.select("order_id"), "order_id", "left_anti")
+    return _unlinked(items, orders, "order_id")
+
+
+def reference_check(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows and distinct ids without a partner, for each of the four links between the exports."""
+    links = [
+        ("order_customer", orders, customers, "customer_id"), ("customer_order", customers, orders, "customer_id"),
+        ("item_order", items, orders, "order_id"), ("order_item", orders, items, "order_id"),
+    ]
+    out = None
+    for link, rows, others, key in links:
+        known = others.select(F.col(key).alias("known")).where("known is not null").distinct()
+        # one row per id first, so an id on many rows is joined once
+        ids = rows.groupBy(key).agg(F.count("*").alias("times"))
+        broken = F.col("known").isNull()
+        counts = ids.join(known, ids[key] == known.known, "left").agg(
+            F.coalesce(F.sum("times"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(broken, F.col("times"))), F.lit(0)).alias("broken_rows"),
+            F.count(F.when(broken, F.col(key))).alias("broken_ids"),
+        ).select(F.lit(link).alias("link"), "*")
+        out = counts if out is None else out.union(counts)
+    return out
 
 
 def repeat_customers(customers: DataFrame) -> DataFrame:

@@ -54,3 +54,22 @@ SELECT o.order_id, o.customer_id, c.customer_unique_id, o.order_status,
     AS items_total
 FROM shop_orders o LEFT JOIN shop_customers c ON c.customer_id = o.customer_id
 """
+
+SHOP_REFERENCE_CHECK_SQL = """
+SELECT 'order_customer' AS link, count(*) AS row_count,
+       count(*) FILTER (WHERE c IS NULL) AS broken_rows, count(DISTINCT CASE WHEN c IS NULL THEN k END) AS broken_ids
+FROM (SELECT o.customer_id AS k, c.customer_id AS c FROM shop_orders o
+      LEFT JOIN (SELECT DISTINCT customer_id FROM shop_customers) c USING (customer_id))
+UNION ALL
+SELECT 'customer_order', count(*), count(*) FILTER (WHERE c IS NULL), count(DISTINCT CASE WHEN c IS NULL THEN k END)
+FROM (SELECT o.customer_id AS k, c.customer_id AS c FROM shop_customers o
+      LEFT JOIN (SELECT DISTINCT customer_id FROM shop_orders) c USING (customer_id))
+UNION ALL
+SELECT 'item_order', count(*), count(*) FILTER (WHERE c IS NULL), count(DISTINCT CASE WHEN c IS NULL THEN k END)
+FROM (SELECT o.order_id AS k, c.order_id AS c FROM shop_order_items o
+      LEFT JOIN (SELECT DISTINCT order_id FROM shop_orders) c USING (order_id))
+UNION ALL
+SELECT 'order_item', count(*), count(*) FILTER (WHERE c IS NULL), count(DISTINCT CASE WHEN c IS NULL THEN k END)
+FROM (SELECT o.order_id AS k, c.order_id AS c FROM shop_orders o
+      LEFT JOIN (SELECT DISTINCT order_id FROM shop_order_items) c USING (order_id))
+"""

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orchard.functions.timeparse import parse_iso_date_prefix
-from orchard.operators.joins import small_side
 from orchard.sources.tables import check_columns, schema_of
 
 # Category label and the wide column that holds its amount, in output order.
@@ -47,8 +46,8 @@ def sales_fact(orders: DataFrame, channels: DataFrame, customer_types: DataFrame
         "order_month": F.trunc(cleaned, "month"),
     })
     labelled = (dated
-                .join(small_side(channels), "channel_id", "left")
-                .join(small_side(customer_types), "customer_type_id", "left"))
+                .join(channels, "channel_id", "left")
+                .join(customer_types, "customer_type_id", "left"))
     ids = [c for c in FACT_COLUMNS if c not in ("category", "sales")]
     wide = labelled.select(*ids, *[F.col(src).alias(label) for label, src in CATEGORIES])
     long = wide.unpivot(ids, [label for label, _ in CATEGORIES], "category", "sales")

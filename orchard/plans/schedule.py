@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orchard.functions.statistics import pearson
 from orchard.functions.timeparse import (
     add_minutes,
     blank_to_null,
@@ -622,17 +623,6 @@ def missing_workdays(cases: DataFrame) -> DataFrame:
     return workdays.join(seen, "missing_date", "left_anti").orderBy("missing_date")
 
 
-def pearson(x: Column, y: Column) -> Column:
-    """Sample Pearson correlation; NULL with fewer than two pairs or a constant side.
-
-    Rows where either side is NULL do not count.
-    """
-    both = x.isNotNull() & y.isNotNull()
-    xx, yy = F.when(both, x.cast("double")), F.when(both, y.cast("double"))
-    denom = F.stddev_samp(xx) * F.stddev_samp(yy)
-    return F.when(denom > 0, F.try_divide(F.covar_samp(xx, yy), denom))
-
-
 def late_start_effect(cases: DataFrame) -> DataFrame:
     late_with_next = (F.col("started_late") == 1) & F.col("next_encounter_id").isNotNull()
     n = _count_if(late_with_next)

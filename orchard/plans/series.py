@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from orchard.functions import series_stats as st
+from orchard.functions.statistics import pearson
 from orchard.operators.sequences import DEFAULT_BLOCK, fill_gaps, regular_periods, with_halo, with_lags
 
 KEY = "series_key"
@@ -132,15 +133,12 @@ def correlations(grid: DataFrame, names: list[str]) -> DataFrame:
     pairs = [(0, 1), (0, 2), (1, 2)]
     agg = grid.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.corr(VALUES[a], VALUES[b]).alias(f"c{a}{b}") for a, b in pairs],
-        *[F.stddev_pop(v).alias(f"s_{v}") for v in VALUES])
+        *[pearson(F.col(VALUES[a]), F.col(VALUES[b])).alias(f"c{a}{b}") for a, b in pairs])
     structs = []
     for a, b in pairs:
-        c = F.col(f"c{a}{b}")
-        ok = (F.col(f"s_{VALUES[a]}") > 0) & (F.col(f"s_{VALUES[b]}") > 0) & ~F.isnan(c)
         structs.append(F.struct(F.lit(names[a]).alias("variable_a"),
                                 F.lit(names[b]).alias("variable_b"),
-                                F.when(ok, c).alias("corr")))
+                                F.col(f"c{a}{b}").alias("corr")))
     return (agg.select(KEY, "n", F.explode(F.array(*structs)).alias("_p"))
             .select(KEY, "_p.variable_a", "_p.variable_b", "_p.corr", "n"))
 
@@ -450,9 +448,8 @@ def forecast_accuracy(pairs: DataFrame) -> DataFrame:
         F.avg(F.abs(e)).alias("mae"),
         F.avg(F.when(a != 0, e / a)).alias("mpe"),
         F.sqrt(F.avg(e * e)).alias("rmse"),
-        F.corr(f, a).alias("corr"),
+        pearson(f, a).alias("corr"),
         F.avg(F.when(hi != 0, lo / hi)).alias("mm"),
-        F.stddev_pop(f).alias("sf"), F.stddev_pop(a).alias("sa"),
         F.max((a == 0).cast("int")).alias("zero_a"),
         F.max((hi == 0).cast("int")).alias("zero_hi"))
     def r(c):
@@ -465,7 +462,7 @@ def forecast_accuracy(pairs: DataFrame) -> DataFrame:
         r(F.col("mae")).alias("mae"),
         F.when(F.col("zero_a") == 0, r(F.col("mpe"))).alias("mpe"),
         r(F.col("rmse")).alias("rmse"),
-        F.when((F.col("sf") > 0) & (F.col("sa") > 0) & ~F.isnan("corr"), r(F.col("corr"))).alias("corr"),
+        r(F.col("corr")).alias("corr"),
         F.when(F.col("zero_hi") == 0, r(1 - F.col("mm"))).alias("minmax"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,11 @@ def state_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/orchard/{job}/{digest}"
 
 
+def new_folder(spark: SparkSession, job: str) -> str:
+    """A folder name under the checkpoint root that no other run of the job uses."""
+    return f"{checkpoint_root(spark)}/orchard/{job}/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and return a DataFrame
     that reads it back, cutting its lineage.

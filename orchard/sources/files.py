@@ -16,11 +16,12 @@ WRITERS = ("parquet", "csv", "json", "orc")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, header: bool = True,
-             multiline: bool = True) -> DataFrame:
+             multiline: bool = False) -> DataFrame:
     """Read CSV files with a declared DDL schema (or the name of a declared table).
 
     Malformed rows are kept with nulls in the fields that do not fit (PERMISSIVE),
-    so typing problems surface as nulls that a job can quarantine.
+    so typing problems surface as nulls that a job can quarantine.  Set ``multiline`` where
+    quoted text can hold line breaks; such files cannot be split among tasks.
     """
     ddl = SCHEMAS.get(schema, schema)
     return (spark.read.schema(ddl)

@@ -10,6 +10,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from orchard.functions.statistics import pearson
 from orchard.functions.html_select import Field, Records, Select, parse, text_of
 from orchard.plans import catalog
 
@@ -203,7 +204,7 @@ def test_correlation_matches_numpy(spark):
     xs = [1.0, 2.0, 4.0, 7.0, None, 11.0]
     ys = [2.0, 1.0, 5.0, None, 3.0, 9.0]
     df = spark.createDataFrame(list(zip(xs, ys)), "x double, y double")
-    got = df.agg(catalog._corr("x", "y").alias("c")).collect()[0].c
+    got = df.agg(pearson(df.x, df.y).alias("c")).collect()[0].c
     pairs = [(x, y) for x, y in zip(xs, ys) if x is not None and y is not None]
     want = np.corrcoef(*zip(*pairs))[0, 1]
     assert got == pytest.approx(want)

@@ -27,7 +27,7 @@ def test_csv_reader_keeps_bad_fields_as_null(spark):
     # made-up export rows: a quoted comma, an embedded newline and a non-number
     with open(os.path.join(folder, "a.csv"), "w") as fh:
         fh.write('id,name,amount\n1,"Smith, J",2.5\n2,"two\nlines",x\n3,,\n')
-    rows = files.read_csv(spark, folder, "id int, name string, amount double").orderBy("id").collect()
+    rows = files.read_csv(spark, folder, "id int, name string, amount double", multiline=True).orderBy("id").collect()
     assert [(r.id, r.name, r.amount) for r in rows] == [
         (1, "Smith, J", 2.5), (2, "two\nlines", None), (3, None, None)]
 

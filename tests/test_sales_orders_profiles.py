@@ -22,6 +22,7 @@ PAIRS = {
     "weekday_order_volume": oref.WEEKDAY_ORDER_VOLUME_SQL,
     "orders_without_items": oref.ORDERS_WITHOUT_ITEMS_SQL,
     "repeat_customers": oref.REPEAT_CUSTOMERS_SQL,
+    "shop_reference_check": oref.SHOP_REFERENCE_CHECK_SQL,
     "shop_orders_load": oref.SHOP_ORDERS_LOAD_SQL,
     "column_profile": pref.COLUMN_PROFILE_SQL,
     "distinct_profile": pref.DISTINCT_PROFILE_SQL,
