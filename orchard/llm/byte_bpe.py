@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: characters of a chunk before its overlap, and the least overlap
 CHUNK, OVERLAP = 16_384, 256
-CERTAIN = re.compile(r"\S(?=\s)")
+#: a visible character before white space; some control characters are white space to Python only
+CERTAIN = re.compile(r"\S(?=[\t-\r ])")
 
 
 def read_ranks(path: str) -> bytes:
@@ -64,10 +65,13 @@ def cut(text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[tuple[int
 def encode_chunk(encoder: tiktoken.Encoding, splitter, start: int, text: str, overlap: int = OVERLAP) -> tuple[list[int], list[int], np.ndarray]:
     """Pre-token boundaries of a chunk within its overlaps, the number of ids before each, and the ids.
 
-    Boundaries are positions in the whole text.
+    Boundaries are positions in the whole text.  What lies between the overlaps is encoded
+    at once; it ends in a visible character, as a run of white space at its end would split
+    differently without the text that follows.
     """
     bounds = [0, *(m.end() for m in splitter.finditer(text))]
-    marks = [b for b in bounds if b <= overlap or b >= len(text) - overlap]
+    tail = max(b for b in bounds if b <= max(0, len(text) - overlap) and not text[b - 1 : b].isspace())
+    marks = [b for b in bounds if b <= overlap or b >= tail]
     ids, before = [], [0]
     for a, b in pairwise(marks):
         ids += encoder.encode_ordinary(text[a:b])

@@ -27,8 +27,8 @@ from tokenizers import Tokenizer
 
 from orchard.session import materialize
 
-#: white space of any script around a blank: no safe place to cut there
-NO_CUT = "[\\s\\x{1C}-\\x{1F}\\x{85}\\p{Z}] [\\s\\x{1C}-\\x{1F}\\x{85}\\p{Z}]|\\x00"
+#: a blank between white space of any script, or after it at the end: no safe place to cut there
+NO_CUT = "[\\s\\x{0B}\\x{1C}-\\x{1F}\\x{85}\\p{Z}] ([\\s\\x{0B}\\x{1C}-\\x{1F}\\x{85}\\p{Z}]|\\z)|\\x00"
 #: stands for a missing document id in the files
 NO_ID = np.iinfo(np.int64).min
 

@@ -16,8 +16,9 @@ def texts():
     draw = random.Random(3)
     parts = ["the", "don't", "we're", " ", "  ", "\n", "\t ", "é", "日本語", "½", "12", "!!", "'", "'r", " ", " ", "🎉", "<|endoftext|>", "\x1c", "_"]
     mixed = ["".join(draw.choices(parts, k=draw.randrange(1, 60))) for _ in range(200)]
+    broken = ["".join(draw.choices(["word", ".", " ", "\n", "\n\n"], k=60)) for _ in range(60)]
     long = ["".join(draw.choices(parts, k=30_000)), "x" * 40_000 + " " + "y" * 20_000, " " * 40_000 + "z", "a b\n" * 12_000]
-    return [None, "", "a\0 b", *mixed, *long, long[0]]
+    return [None, "", "a\0 b", *broken, *mixed, *long, long[0]]
 
 
 @pytest.fixture(scope="module")
