@@ -1,7 +1,7 @@
 """Write token ids of a corpus as flat binary files and read them back.
 
-Every task sorts its range of document ids and writes one file of unsigned 32-bit ids,
-little-endian and without gaps.  Prefix sums over the tasks' totals then give each file its
+Every task sorts its range of document ids and writes one file of unsigned integers,
+little-endian and without gaps: 16 bits each if the vocabulary fits, else 32.  Prefix sums over the tasks' totals then give each file its
 place in the corpus, and a second file holds 64-bit offsets: the position of every document
 in the whole id sequence, and of the end.  Readers map both files into memory.
 
@@ -27,8 +27,12 @@ from tokenizers import Tokenizer
 
 from orchard.session import materialize
 
-#: a blank between white space of any script, or after it at the end: no safe place to cut there
-NO_CUT = "[\\s\\x{0B}\\x{1C}-\\x{1F}\\x{85}\\p{Z}] ([\\s\\x{0B}\\x{1C}-\\x{1F}\\x{85}\\p{Z}]|\\z)|\\x00"
+#: white space of any script, as part of a character class
+WHITE = r"\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}"
+#: a blank between white space, or after it at the end: no safe place to cut there
+NO_CUT = rf"[{WHITE}] ([{WHITE}]|\z)|\x00"
+#: a blank and what stands between visible characters: splits alike whatever such words follow
+JOINS = rf"(?s)\A [^{WHITE}](.*[^{WHITE}])?\z"
 #: stands for a missing document id in the files
 NO_ID = np.iinfo(np.int64).min
 
@@ -41,6 +45,28 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _encode_words(tokenizer: Tokenizer, words: pa.StringArray) -> tuple[pa.ListArray, np.ndarray]:
+    """Lists of token ids, and for each word which of them is its own.
+
+    Words that may follow each other are encoded many at a time, several times faster than
+    one by one; there, each token that opens with a blank (``Ġ`` in such vocabularies) opens a word.
+    """
+    joins = pc.match_substring_regex(words, JOINS)
+    joined, single = words.filter(joins).to_pylist(), words.filter(pc.invert(joins)).to_pylist()
+    lines = ["".join(joined[at : at + 512]) for at in range(0, len(joined), 512)]
+    vocabulary = tokenizer.get_vocab()
+    opens = np.zeros(max(vocabulary.values()) + 1, bool)
+    opens[[i for token, i in vocabulary.items() if token[0] == "Ġ"]] = True
+    coded = [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast([*lines, *single], add_special_tokens=False)]
+    ids = np.concatenate([np.empty(0, "<u4"), *coded])
+    inside = sum(map(len, coded[: len(lines)]))
+    ends = inside + np.cumsum([len(c) for c in coded[len(lines) :]], dtype=np.int64)
+    starts = np.concatenate((np.flatnonzero(opens[ids[:inside]]), [inside], ends)).astype(np.int32)
+    place = np.empty(len(words), np.int64)
+    place[np.argsort(~joins.to_numpy(zero_copy_only=False), kind="stable")] = np.arange(len(words))
+    return pa.ListArray.from_arrays(pa.array(starts), pa.array(ids)), place
+
+
 def encode_batch(tokenizer: Tokenizer, texts: pa.StringArray) -> list[np.ndarray]:
     """Token ids of each text, for byte-level tokenizers.
 
@@ -51,14 +77,9 @@ def encode_batch(tokenizer: Tokenizer, texts: pa.StringArray) -> list[np.ndarray
     whole = pc.match_substring_regex(texts, NO_CUT)
     words = pc.split_pattern(pc.replace_substring(pc.if_else(whole, "", texts), " ", "\0 "), "\0")
     coded = words.flatten().dictionary_encode()
-    known = [e.ids for e in tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.fromiter(map(len, known), np.int64, len(known))
-    table = pa.ListArray.from_arrays(
-        pa.array(np.concatenate(([0], sizes.cumsum())).astype(np.int32)),
-        pa.array(np.fromiter((i for ids in known for i in ids), "<u4", sizes.sum())),
-    )
-    ids = table.take(coded.indices).flatten().to_numpy()
-    ends = np.concatenate(([0], sizes[coded.indices.to_numpy()].cumsum()))[words.offsets.to_numpy() - words.offsets[0].as_py()]
+    known, place = _encode_words(tokenizer, coded.dictionary)
+    found = known.take(pa.array(place[coded.indices.to_numpy()]))
+    ids, ends = found.flatten().to_numpy(), found.offsets.to_numpy()[words.offsets.to_numpy() - words.offsets[0].as_py()]
     out = [ids[a:b] for a, b in zip(ends, ends[1:])]
     for k in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
         out[k] = np.array(tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids, "<u4")
@@ -94,13 +115,14 @@ def write_tokens(
     empty; rows without an id come first; rows that share an id are ordered by text.
 
     Returns the manifest, one row per file: ``part``, ``documents``, ``tokens``, ``base`` (ids
-    before the file) and the paths ``ids``, ``doc_ids`` and ``offsets``.
+    before the file), ``width`` (bytes of an id) and the paths ``ids``, ``doc_ids`` and ``offsets``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         name = f"{folder}/{part:06d}-{uuid.uuid4().hex}"
         tokenizer, out, names, sizes = load_tokenizer(definition), None, [], []
+        width = 2 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -110,19 +132,19 @@ def write_tokens(
                 out = system.open_output_stream(path)
             texts = pc.fill_null(batch.column(1), "").cast(pa.string())
             for ids in encode_batch(tokenizer, texts):
-                out.write(ids.astype("<u4").tobytes() + np.uint32(end_id).tobytes())
+                out.write(np.append(ids, end_id).astype(f"<u{width}").tobytes())
                 sizes.append(len(ids) + 1)
             names.append(pc.fill_null(batch.column(0), int(NO_ID)).to_numpy())
         if out is not None:
             out.close()
             _put(f"{name}.docs", np.concatenate(names).astype("<i8"))
             _put(f"{name}.sizes", np.array(sizes, "<u8"))
-            yield pa.RecordBatch.from_pylist([{"part": part, "documents": len(sizes), "tokens": sum(sizes), "name": name}])
+            yield pa.RecordBatch.from_pylist([{"part": part, "documents": len(sizes), "tokens": sum(sizes), "width": width, "name": name}])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     written = materialize(
         texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-        .mapInArrow(run, "part long, documents long, tokens long, name string")
+        .mapInArrow(run, "part long, documents long, tokens long, width long, name string")
     )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,25 +158,25 @@ def write_tokens(
     bases = written.withColumn("base", F.sum("tokens").over(W.orderBy("part")) - F.col("tokens"))
     placed = bases.repartitionByRange(max(1, written.count()), "part").mapInArrow(place, bases.schema)
     return materialize(placed.select(
-        "part", "documents", "tokens", "base",
+        "part", "documents", "tokens", "base", "width",
         *(F.concat("name", F.lit(f".{end}")).alias(column) for column, end in (("ids", "ids"), ("doc_ids", "docs"), ("offsets", "offsets"))),
     ))
 
 
 def read_tokens(manifest: DataFrame) -> DataFrame:
-    """Every document of the files: ``doc_id``, ``start`` (ids before it) and ``ids``, its ids as stored."""
+    """Every document of the files: ``doc_id``, ``start`` (ids before it) and ``ids``, its ids in 32 bits each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids, docs, offsets = _map(row["ids"], "<u4"), _map(row["doc_ids"], "<i8"), _map(row["offsets"], "<u8")
+                ids, docs, offsets = _map(row["ids"], f"<u{row['width']}"), _map(row["doc_ids"], "<i8"), _map(row["offsets"], "<u8")
                 for at in range(0, len(docs), 2048):
                     starts = offsets[at : at + 2049].astype(np.int64)
                     own = docs[at : at + 2048]
                     inside = starts - row["base"]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(own, mask=own == NO_ID), pa.array(starts[: len(own)]),
-                         pa.array([ids[a:b].tobytes() for a, b in zip(inside, inside[1:])], pa.binary())],
+                         pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(inside, inside[1:])], pa.binary())],
                         ["doc_id", "start", "ids"],
                     )
 
