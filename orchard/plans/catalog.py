@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from orchard.functions.html_select import Field, Records, Select
 from orchard.functions.statistics import pearson
-from orchard.operators.quantiles import ranked_histogram
+from orchard.operators.quantiles import join_group, ranked_histogram
 from orchard.session import materialize
 from orchard.sources.files import export_table
 from orchard.operators.pages import (extract_usable, good_fetches, site_of, strip_text,
@@ -240,7 +240,7 @@ def _scope_ranks(df: DataFrame, order_col: str, partition: list[str]) -> DataFra
     ranked, sizes = ranked_histogram(hist, ["_scope"])
     # rows with a larger value are those ranked above this value's span
     ahead = F.col("n") - F.col("hi")
-    return ranked.join(sizes, "_scope").select(
+    return join_group(ranked, sizes, ["_scope"]).select(
         "_scope", F.col("v").alias(order_col),
         (ahead + F.floor((F.col("c") + 1) / 2)).cast("bigint").alias("rank"))
 
