@@ -24,6 +24,8 @@ from orchard.session import materialize
 BLOCKS = 256
 #: parts that each source is split into when its documents meet the plan
 SPREAD = 32
+#: leading bits of the hash that cut a block into slices, so only a millionth of a source is ever put in order
+SLICE_BITS = 12
 
 
 def count_tokens(text: Column) -> Column:
@@ -119,14 +121,29 @@ def plan_mix(
         .where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("size")))
         .select("of", "block", F.col("visit").alias("last_visit"), (F.col("rest") - F.col("before")).alias("room"))
     )
-    # within that block, the first documents by hash that still fit
-    by_hash = W.partitionBy("of").orderBy("hash").rangeBetween(W.unboundedPreceding, 0)
-    last = (
+    # within that block, the first documents by hash that still fit: whole slices first, then one slice in order
+    inside = (
         blocks.withColumn("block", block)
         .join(ends.withColumnRenamed("block", "end"), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("end")))
-        .withColumn("used", F.sum("size").over(by_hash))
-        .groupBy("of", "last_visit")
-        .agg(F.max(F.when(F.col("used") <= F.col("room"), F.col("hash"))).alias("last_hash"))
+        .select("of", "last_visit", "room", "size", "hash", F.shiftright("hash", 64 - SLICE_BITS).alias("slice"))
+    )
+    by_slice = W.partitionBy("of").orderBy("slice")
+    slices = (
+        inside.groupBy("of", "last_visit", "room", "slice").agg(F.sum("size").alias("size"), F.max("hash").alias("top"))
+        .withColumn("before", F.sum("size").over(by_slice) - F.col("size"))
+        .where(F.col("before") <= F.col("room"))
+    )
+    fits = F.col("before") + F.col("size") <= F.col("room")
+    cut = slices.where(~fits).select(F.col("of").alias("cut_of"), F.col("slice").alias("cut_slice"), "before")
+    by_hash = W.partitionBy("of").orderBy("hash").rangeBetween(W.unboundedPreceding, 0)
+    in_cut = (
+        inside.join(cut, F.col("of").eqNullSafe(F.col("cut_of")) & (F.col("slice") == F.col("cut_slice")))
+        .withColumn("used", F.col("before") + F.sum("size").over(by_hash))
+        .select("of", "last_visit", F.when(F.col("used") <= F.col("room"), F.col("hash")).alias("top"))
+    )
+    last = (
+        slices.select("of", "last_visit", F.when(fits, F.col("top")).alias("top")).union(in_cut)
+        .groupBy("of", "last_visit").agg(F.max("top").alias("last_hash"))
     )
     return shares.join(last, F.col("source").eqNullSafe(F.col("of")), "left").select(
         "source", "documents", "tokens", "weight", "quota", "passes", "last_visit", "last_hash"

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from orchard.llm import licenses, mixing, tool_calls, vectors
 
@@ -31,6 +32,22 @@ def test_mix_meets_entropy_quota_and_order(spark):
         assert own["pass"].max() + 1 == math.ceil(row.quota / row.tokens)
 
 
+def test_partial_pass_ends_at_the_last_document_that_fits(spark, monkeypatch):
+    docs = corpus(spark, [9000, 3000, 500])
+    for bits in (1, 12):
+        monkeypatch.setattr(mixing, "SLICE_BITS", bits)
+        plan = mixing.plan_mix(docs, entropy_share=0.9).collect()
+        for row in plan:
+            own = docs.where(F.col("source").eqNullSafe(F.lit(row.source))).select(
+                mixing.count_tokens(F.col("text")).alias("size"), mixing._dealt(F.col("doc_id"), F.col("text")).alias("hash"),
+            ).withColumn("visit", mixing._visit(F.pmod("hash", F.lit(mixing.BLOCKS)), F.lit(row.source), F.lit(row.passes))).toPandas()
+            room = row.quota - row.passes * row.tokens - own.loc[own["visit"] < row.last_visit, "size"].sum()
+            used = own[own["visit"] == row.last_visit].groupby("hash")["size"].sum().sort_index().cumsum()
+            assert 0 <= room < used.iloc[-1]
+            fitting = used[used <= room]
+            assert row.last_hash == (fitting.index[-1] if len(fitting) else None)
+
+
 def test_repetition_limit_wins_and_uneven_tables_work(spark):
     plan = mixing.plan_mix(corpus(spark, [3000, 10]), entropy_share=1.0, max_passes=2).collect()
     assert max(r.quota / r.tokens for r in plan) <= 2.001
