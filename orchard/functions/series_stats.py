@@ -1,21 +1,22 @@
-"""Small per-series statistics solved from cross-product (moment) matrices.
+"""Small per-series statistics solved from triangular factors of the lagged levels.
 
 Every regression on a three-variable series (vector autoregression, Granger tests,
-Johansen's trace test, augmented Dickey-Fuller) only needs sums of outer products
-of the lagged levels.  Spark accumulates those sums over the rows of a series;
-the functions here turn one series' sums into estimates, which is a few small
-matrix solves per series.
+Johansen's trace test, augmented Dickey-Fuller) has lagged levels or their differences
+as regressors.  Spark reduces the rows of a series to the triangular factor of their
+QR decomposition, which gives the same least-squares solutions as the rows, also where
+variables nearly copy each other; the functions here turn one series' factor into
+estimates, which is a few small solves per series.
 
 A series' moments describe the vectors ``z_t = [1, y_t, y_{t-1}, ..., y_{t-L}]``
-(``y`` three values, shifted by a per-series constant ``c`` to keep the sums
-well conditioned) for every period ``t``:
+(``y`` three values, shifted by a per-series constant ``c``) for every period ``t``:
 
-* ``gram[split]`` -- sum of ``z_t z_tᵀ`` over periods ``t >= L`` of that split;
+* ``factors[split]`` -- a matrix ``R`` with ``RᵀR`` the sum of ``z_t z_tᵀ`` over periods
+  ``t >= L`` of that split;
 * ``head`` -- the vectors of periods ``t < L`` one by one, with the lags they do
   not have set to zero.
 
-The sum over any sample ``start <= t < end`` with ``start <= L`` follows exactly
-from these, and every regression below uses such a sample.
+Any sample ``start <= t < end`` with ``start <= L`` follows exactly from these, and
+every regression below uses such a sample.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ import numpy as np
 
 K = 3  # variables per series
 
-# Degenerate fits: a design whose scaled cross-product matrix is this badly
-# conditioned is reported as singular instead of returning noise.
-SINGULAR_CONDITION = 1e13
+# Regressors of unit length whose smallest singular value is below this share of the
+# largest one depend on each other, but for rounding: such a fit has no unique solution.
+ROUNDING = 1e-12
 
 
 def norm_cdf(x: float) -> float:
@@ -101,13 +102,20 @@ def adf_kmax(t_train: int) -> int:
     return min(math.ceil(12.0 * (t_train / 100.0) ** 0.25), t_train // 2 - 2)
 
 
+def triangle(rows: np.ndarray) -> np.ndarray:
+    """A matrix of at most as many rows as columns with the cross-products of ``rows``."""
+    if len(rows) <= rows.shape[1] or not np.isfinite(rows).all():
+        return rows
+    return np.linalg.qr(rows, mode="r")
+
+
 @dataclass
 class Moments:
     periods: int          # T, whole grid
     train_periods: int    # periods before the held-out tail
     depth: int            # L
     shift: np.ndarray     # c, (3,)
-    gram: dict            # split -> (d, d) sums over periods >= L
+    factors: dict         # split -> (rows, d) factor of the periods >= L
     head: list            # (period, split, vector (d,)) for periods < L
 
     @property
@@ -115,19 +123,17 @@ class Moments:
         return 1 + K * (self.depth + 1)
 
     def sample(self, start: int, whole: bool) -> tuple[np.ndarray, int]:
-        """Cross-product matrix and row count of periods start <= t < end, where end
+        """Triangular factor and row count of periods start <= t < end, where end
         is the training end, or the grid end when ``whole``."""
         end = self.periods if whole else self.train_periods
-        g = np.zeros((self.dim, self.dim))
-        for split, m in self.gram.items():
-            if whole or split == "train":
-                g = g + m
-        for period, split, vec in self.head:
-            if start <= period < end and (whole or split == "train"):
-                g = g + np.outer(vec, vec)
-        # rows >= L in the chosen splits, plus head rows in range
-        n = int(round(g[0, 0]))
-        return g, n
+        rows = [f for split, f in self.factors.items() if whole or split == "train"]
+        rows += [vec[None, :] for period, split, vec in self.head
+                 if start <= period < end and (whole or split == "train")]
+        if not rows:
+            return np.zeros((0, self.dim)), 0
+        stacked = np.vstack(rows)
+        # every row vector opens with a one
+        return triangle(stacked), int(round(float(stacked[:, 0] @ stacked[:, 0])))
 
     def level(self, lag: int, var: int) -> np.ndarray:
         """Selector row of y_{t-lag}[var] in z."""
@@ -153,17 +159,6 @@ class Moments:
         return a
 
 
-def _well_posed(gxx: np.ndarray, n: int) -> bool:
-    r = gxx.shape[0]
-    if n <= r:
-        return False
-    diag = np.diag(gxx)
-    if np.any(~np.isfinite(gxx)) or np.any(diag <= 0):
-        return False
-    s = 1.0 / np.sqrt(diag)
-    return bool(np.linalg.cond(gxx * s[:, None] * s[None, :]) < SINGULAR_CONDITION)
-
-
 @dataclass
 class Fit:
     beta: np.ndarray      # (r, m)
@@ -172,21 +167,23 @@ class Fit:
     n: int
 
 
-def ols(g: np.ndarray, n: int, x_rows: np.ndarray, y_rows: np.ndarray) -> Fit | None:
-    """Least squares of the y combinations on the x combinations, from the sums g."""
-    gxx = x_rows @ g @ x_rows.T
-    gxy = x_rows @ g @ y_rows.T
-    gyy = y_rows @ g @ y_rows.T
-    if not _well_posed(gxx, n):
+def ols(f: np.ndarray, n: int, x_rows: np.ndarray, y_rows: np.ndarray) -> Fit | None:
+    """Least squares of the y combinations on the x combinations of the factored columns.
+
+    None if there are too few rows or the regressors depend on each other.
+    """
+    r = len(x_rows)
+    x, y = f @ x_rows.T, f @ y_rows.T
+    length = np.linalg.norm(x, axis=0)
+    if n <= r or len(f) < r or not np.isfinite(x).all() or not np.isfinite(y).all() or not length.all():
         return None
-    try:
-        inv = np.linalg.inv(gxx)
-    except np.linalg.LinAlgError:
+    both = np.linalg.qr(np.hstack([x / length, y]), mode="r")
+    spread = np.linalg.svd(both[:r, :r], compute_uv=False)
+    if spread[-1] <= ROUNDING * spread[0]:
         return None
-    beta = inv @ gxy
-    ee = gyy - gxy.T @ beta
-    ee = (ee + ee.T) / 2.0
-    return Fit(beta=beta, ee=ee, gxx_inv=inv, n=n)
+    inv = np.linalg.inv(both[:r, :r]) / length[:, None]
+    rest = both[r:, r:]
+    return Fit(beta=inv @ both[:r, r:], ee=rest.T @ rest, gxx_inv=inv @ inv.T, n=n)
 
 
 # ------------------------------------------------------------------ VAR
@@ -202,9 +199,9 @@ def var_design(mom: Moments, p: int) -> tuple[np.ndarray, np.ndarray]:
 def var_ols(mom: Moments, p: int, start: int) -> Fit | None:
     if start < p or mom.train_periods - start <= 0:
         return None
-    g, n = mom.sample(start, whole=False)
+    f, n = mom.sample(start, whole=False)
     x, y = var_design(mom, p)
-    return ols(g, n, x, y)
+    return ols(f, n, x, y)
 
 
 def criteria(fit: Fit | None, p: int) -> dict:
@@ -359,6 +356,7 @@ def granger_rows(mom: Moments, names: list[str], maxlag: int,
         raise ValueError(f"unknown Granger test {test!r}; use one of {GRANGER_TESTS}")
     rows = []
     too_short = mom.periods <= 3 * maxlag + 1
+    samples = {} if too_short else {lag: mom.sample(lag, whole=True) for lag in range(1, maxlag + 1)}
     for yv in range(K):
         for xv in range(K):
             if xv == yv:
@@ -366,12 +364,12 @@ def granger_rows(mom: Moments, names: list[str], maxlag: int,
             for lag in range(1, maxlag + 1):
                 stat = pval = None
                 if not too_short:
-                    g, n = mom.sample(lag, whole=True)
+                    f, n = samples[lag]
                     own = [mom.const()] + [mom.level(j, yv) for j in range(1, lag + 1)]
                     joint = own + [mom.level(j, xv) for j in range(1, lag + 1)]
                     y = np.array([mom.level(0, yv)])
-                    fr = ols(g, n, np.array(own), y)
-                    fu = ols(g, n, np.array(joint), y)
+                    fr = ols(f, n, np.array(own), y)
+                    fu = ols(f, n, np.array(joint), y)
                     if fr is not None and fu is not None and fu.ee[0, 0] > 0:
                         stat, pval = granger_statistic(fr.ee[0, 0], fu.ee[0, 0], n, lag, test)
                 rows.append({"response": names[yv], "predictor": names[xv], "lag": lag,
@@ -394,16 +392,15 @@ def johansen_rows(mom: Moments, k: int, alpha: float) -> list[dict]:
     start = k + 1
     if start > mom.depth:
         return nulls
-    g, n = mom.sample(start, whole=True)
+    f, n = mom.sample(start, whole=True)
     if n <= K * k + 1:
         return nulls
-    u = mom.unshift()
-    g = u @ g @ u.T  # no deterministic term, so the test needs the unshifted levels
+    u = mom.unshift()  # no deterministic term, so the test needs the unshifted levels
     z = np.array([mom.diff(j, v) for j in range(1, k + 1) for v in range(K)])
     dy = np.array([mom.diff(0, v) for v in range(K)])
     ly = np.array([mom.level(1, v) for v in range(K)])
     both = np.vstack([dy, ly])
-    fit = ols(g, n, z, both)
+    fit = ols(f, n, z @ u, both @ u)
     if fit is None:
         return nulls
     s = fit.ee / n
@@ -460,11 +457,11 @@ def adf_row(mom: Moments, var: int) -> dict:
     kmax = adf_kmax(t)
     if kmax < 0 or kmax + 1 > mom.depth:
         return nulls
-    g, n = mom.sample(kmax + 1, whole=False)
+    f, n = mom.sample(kmax + 1, whole=False)
     best = None
     for k in range(kmax + 1):
         x, y = _adf_design(mom, var, k)
-        fit = ols(g, n, x, y)
+        fit = ols(f, n, x, y)
         if fit is None or not fit.ee[0, 0] > 0:
             continue
         ic = n * math.log(fit.ee[0, 0] / n) + 2 * (k + 2)
@@ -473,9 +470,9 @@ def adf_row(mom: Moments, var: int) -> dict:
     if best is None:
         return nulls
     k = best[1]
-    g, n = mom.sample(k + 1, whole=False)
+    f, n = mom.sample(k + 1, whole=False)
     x, y = _adf_design(mom, var, k)
-    fit = ols(g, n, x, y)
+    fit = ols(f, n, x, y)
     dof = n - (k + 2)
     if fit is None or dof <= 0:
         return nulls

@@ -7,10 +7,10 @@ on all series at once:
 
 * the grid, lags and residual windows run per (series, block) of consecutive
   periods, so a single very long series is still spread over many tasks;
-* every regression needs only sums of outer products of the lagged levels, so
-  Spark accumulates those sums per (series, block) in Arrow batches, adds them
-  per series, and one small solve per series (``mapInPandas`` over the summed
-  rows) produces estimates and test statistics;
+* every regression needs only the triangular factor (QR) of the lagged levels, so
+  Spark factors each (series, block) in Arrow batches, merges the factors per
+  series, and one small solve per series (``mapInPandas``) produces estimates
+  and test statistics;
 * residuals, forecasts and accuracy are joins and aggregates on the keyed rows.
   Coefficient tables are small (one row per series); adaptive query execution
   broadcasts them only when their measured size allows.
@@ -24,7 +24,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from orchard.functions import series_stats as st
 from orchard.functions.statistics import pearson
@@ -145,21 +144,20 @@ def correlations(grid: DataFrame, names: list[str]) -> DataFrame:
 
 # ------------------------------------------------------------------ moments
 
-MOMENT_PART_SCHEMA = StructType([
-    StructField(KEY, LongType()),
-    StructField("kind", StringType()),       # train / test sums, or head_train / head_test rows
-    StructField("period", LongType()),
-    StructField("m", ArrayType(DoubleType())),
-])
+# blocks of a series whose factors are merged in one group
+MERGED_BLOCKS = 64
 
+FACTOR_SCHEMA = (
+    "series_key bigint, _block bigint, periods bigint, t_train bigint, depth bigint, shift array<double>, "
+    "kind string, period bigint, m array<double>")  # kind: train / test factors, or head_train / head_test rows
 
-def _block_moments(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sums of z zᵀ for one (series, block), z = [1, y_t, y_{t-1}, ..., y_{t-L}]."""
+
+def _block_factors(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Triangular factors of z for one (series, block), z = [1, y_t, y_{t-1}, ..., y_{t-L}]."""
     pdf = pdf.sort_values("period", kind="stable")
-    key = int(pdf[KEY].iloc[0])
-    depth = int(pdf["depth"].iloc[0])
-    t_train = int(pdf["t_train"].iloc[0])
-    shift = np.array([pdf[f"{v}_first"].iloc[0] for v in VALUES], dtype=float)
+    first = pdf.iloc[0]
+    depth, t_train = int(first["depth"]), int(first["t_train"])
+    shift = np.array([first[f"{v}_first"] for v in VALUES], dtype=float)
     y = pdf[VALUES].to_numpy(dtype=float) - shift
     y = np.nan_to_num(y, nan=0.0)
     period = pdf["period"].to_numpy()
@@ -175,23 +173,33 @@ def _block_moments(pdf: pd.DataFrame) -> pd.DataFrame:
     per = period[idx]
     out = []
     tail = per >= depth
-    upper = np.triu_indices(d)
     for split, mask in (("train", tail & (per < t_train)), ("test", tail & (per >= t_train))):
         if mask.any():
-            zz = z[mask]
-            # the sums are symmetric: keep the upper triangle, row by row
-            out.append((key, split, -1, (zz.T @ zz)[upper]))
+            out.append((split, -1, st.triangle(z[mask]).ravel()))
     for i in np.nonzero(~tail)[0]:
-        out.append((key, "head_train" if per[i] < t_train else "head_test", int(per[i]), z[i].copy()))
-    return pd.DataFrame(out, columns=["series_key", "kind", "period", "m"])
+        out.append(("head_train" if per[i] < t_train else "head_test", int(per[i]), z[i]))
+    about = (int(first[KEY]), int(first["_block"]) // MERGED_BLOCKS, int(first["periods"]), t_train, depth, shift)
+    return pd.DataFrame([about + row for row in out],
+                        columns=[KEY, "_block", "periods", "t_train", "depth", "shift", "kind", "period", "m"])
+
+
+def _merge_factors(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One factor per split for the blocks of a group; head rows stay as they are."""
+    out = [pdf[pdf["period"] >= 0]]
+    for _, rows in pdf[pdf["period"] < 0].groupby("kind"):
+        width = 1 + st.K * (int(rows["depth"].iloc[0]) + 1)
+        merged = rows.iloc[:1].copy()
+        stacked = np.vstack([np.reshape(m, (-1, width)) for m in rows["m"]])
+        merged["m"] = [st.triangle(stacked).ravel()]
+        out.append(merged)
+    return pd.concat(out)
 
 
 def moments(split_grid: DataFrame, n_test: int = HOLDOUT, block: int = DEFAULT_BLOCK) -> DataFrame:
     """One row per series with everything its regressions need.
 
-    Columns: series_key, periods, t_train, depth, shift (3), train and test sums
-    (upper triangles of the symmetric d×d matrices) and head rows (period,
-    split, vector).
+    Columns: series_key, periods, t_train, depth, shift (3) and parts: the factors of
+    the training and test periods and the head rows (kind, period, values).
     """
     t_train = train_periods(n_test)
     depth = F.greatest(F.lit(12), F.least(
@@ -201,42 +209,25 @@ def moments(split_grid: DataFrame, n_test: int = HOLDOUT, block: int = DEFAULT_B
                              *[f"{v}_first" for v in VALUES],
                              t_train.alias("t_train"), depth.alias("depth"))
     halo = with_halo(base, "period", F.col("depth"), block)
-    parts = halo.groupBy(KEY, "_block").applyInPandas(_block_moments, MOMENT_PART_SCHEMA)
-
-    sums = (parts.where(F.col("kind").isin("train", "test"))
-            .select(KEY, "kind", F.posexplode("m").alias("pos", "x"))
-            .groupBy(KEY, "kind", "pos").agg(F.sum("x").alias("x"))
-            .groupBy(KEY).agg(
-                F.collect_list(F.struct("kind", "pos", "x")).alias("cells")))
-    head = (parts.where(F.col("kind").startswith("head"))
-            .groupBy(KEY).agg(F.collect_list(F.struct("period", "kind", "m")).alias("head")))
-    info = (split_grid.where(F.col("period") == 0)
-            .select(KEY, "periods", t_train.alias("t_train"), depth.alias("depth"),
-                    F.array(*[F.col(f"{v}_first") for v in VALUES]).alias("shift")))
-    return info.join(sums, KEY, "left").join(head, KEY, "left")
+    factors = halo.groupBy(KEY, "_block").applyInPandas(_block_factors, FACTOR_SCHEMA)
+    merged = factors.groupBy(KEY, "_block").applyInPandas(_merge_factors, FACTOR_SCHEMA)
+    return merged.groupBy(KEY, "periods", "t_train", "depth").agg(
+        F.first("shift").alias("shift"), F.collect_list(F.struct("kind", "period", "m")).alias("parts"))
 
 
 def _to_moments(row) -> st.Moments:
     depth = int(row["depth"])
     d = 1 + st.K * (depth + 1)
-    upper = np.triu_indices(d)
-    tri = {}
-    cells = row["cells"]
-    if cells is not None:
-        for cell in cells:
-            m = tri.setdefault(cell["kind"], np.zeros(len(upper[0])))
-            m[int(cell["pos"])] = cell["x"]
-    gram = {}
-    for kind, vals in tri.items():
-        m = np.zeros((d, d))
-        m[upper] = vals
-        gram[kind] = m + m.T - np.diag(np.diag(m))
-    head = []
-    if row["head"] is not None:
-        for h in row["head"]:
-            head.append((int(h["period"]), h["kind"].removeprefix("head_"), np.asarray(h["m"], dtype=float)))
+    factors, head = {}, []
+    for part in row["parts"]:
+        values = np.asarray(part["m"], dtype=float)
+        if part["kind"].startswith("head_"):
+            head.append((int(part["period"]), part["kind"].removeprefix("head_"), values))
+        else:
+            factors.setdefault(part["kind"], []).append(values.reshape(-1, d))
     return st.Moments(periods=int(row["periods"]), train_periods=int(row["t_train"]), depth=depth,
-                      shift=np.asarray(row["shift"], dtype=float), gram=gram, head=head)
+                      shift=np.asarray(row["shift"], dtype=float),
+                      factors={split: np.vstack(f) for split, f in factors.items()}, head=head)
 
 
 def solve_per_series(mom: DataFrame, solver, schema: str) -> DataFrame:

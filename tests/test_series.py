@@ -2,7 +2,7 @@
 
 The grid is rebuilt with pandas (reindex, forward then backward fill) and every
 regression is refitted with ``numpy.linalg.lstsq`` on explicit design matrices,
-so the Spark route through per-series moment sums is compared with the plain
+so the Spark route through per-series factors is compared with the plain
 definitions.
 """
 
@@ -15,6 +15,7 @@ import pytest
 
 from orchard import jobs
 from orchard.functions import series_stats as st
+from orchard.plans import series
 
 TOL = 1e-6
 
@@ -81,7 +82,6 @@ def test_grid_odd_rows(spark, data_root):
 
 
 def test_small_blocks_give_same_grid_and_lags(spark):
-    from orchard.plans import series
     # made-up series with gaps, nulls before the first value and a repeated row
     data = [(1, f"2023-01-{d:02d}", *(None if (d + i) % 4 == 0 else float(d * 10 + i) for i in range(3)))
             for d in range(1, 29) if d not in (5, 6, 17)]
@@ -286,7 +286,6 @@ def test_forecasts_residuals_and_accuracy(spark, sf001, stock):
 
 
 def test_accuracy_worked_example(spark):
-    from orchard.plans import series
     rows = [(1, i, "v", f, a) for i, (f, a) in enumerate(zip((2.0, 4.0, 6.0), (1.0, 5.0, 4.0)))]
     df = spark.createDataFrame(rows, "series_key long, ts int, variable string, forecast double, actual double")
     r = series.forecast_accuracy(df).collect()[0]
@@ -294,6 +293,29 @@ def test_accuracy_worked_example(spark):
         0.6667, 1.3333, 0.5667, 0.4333, 1.4142, 0.7206, 0.3444)
 
 
+def test_near_copies_are_solved_and_copies_are_not(spark):
+    """Made-up walks: the second variable follows the first but for tiny noise, or without any."""
+    draw = np.random.default_rng(3)
+    walk, other = draw.normal(size=(2, 400)).cumsum(axis=1)
+    sets = {k: np.column_stack([walk, walk + noise * draw.normal(size=400), other])
+            for k, noise in enumerate((1e-4, 1e-5, 0.0))}
+    days = pd.date_range("2020-01-01", periods=400)
+    rows = [(k, d.to_pydatetime(), *map(float, v)) for k, y in sets.items() for d, v in zip(days, y)]
+    raw = spark.createDataFrame(rows, "series_key long, ts timestamp_ntz, a double, b double, c double")
+    split = series.holdout(series.regular_grid(series.standardize(raw, "series_key", ["a", "b", "c"]), "DAY"))
+    for block in (50, 1 << 16):
+        out = series.granger(series.moments(split, block=block), ["a", "b", "c"]).toPandas()
+        got = out.set_index(["series_key", "response", "predictor", "lag"])["statistic"]
+        for k in (0, 1):
+            for lag in (1, 12):
+                x, y = lag_design(sets[k], lag, lag)
+                own = x[:, [0] + [1 + 3 * j for j in range(lag)]]
+                joint = np.hstack([own, x[:, [2 + 3 * j for j in range(lag)]]])
+                ssr = [float(e @ e) for e in (lstsq_ssr(m, y[:, 0])[1] for m in (own, joint))]
+                assert close(got[k, "a", "b", lag], len(y) * (ssr[0] - ssr[1]) / ssr[1])
+        assert np.isnan(got[2, "a", "b", 1]) and not np.isnan(got[2, "a", "c", 1])
+
+
 def test_chi2_tail_closed_forms():
     for x in (0.5, 3.0, 20.0):
         assert close(st.chi2_sf(x, 2), math.exp(-x / 2), 1e-12)
@@ -310,7 +332,6 @@ def test_hourly_series_runs(spark, sf0001):
 
 
 def test_moments_do_not_depend_on_blocks(spark, sf001):
-    from orchard.plans import series
     from orchard.sources.tables import read_table
     raw = series.standardize(read_table(spark, sf001, "stock_prices"), "watchlist_id",
                              ["company_a", "company_b", "company_c"])
