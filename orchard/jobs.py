@@ -261,14 +261,17 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "crawl_pages")
 
 
-def _nominees(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = _pages(spark, data_dir)
-    return catalog.category_nominees(catalog.category_links(pages), pages)
+def _crawl(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
+    return catalog.read_crawl(_pages(spark, data_dir), *kinds)
+
+
+def _nominees(fetches: DataFrame) -> DataFrame:
+    return catalog.category_nominees(catalog.category_links(fetches), fetches)
 
 
 def _book_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = _pages(spark, data_dir)
-    return catalog.book_details(_nominees(spark, data_dir), catalog.book_fields(pages))
+    fetches = _crawl(spark, data_dir)
+    return catalog.book_details(_nominees(fetches), catalog.book_fields(fetches))
 
 
 def page_elements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,19 +279,20 @@ def page_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.category_links(_pages(spark, data_dir))
+    return catalog.category_links(_crawl(spark, data_dir, "index"))
 
 
 def category_nominees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _nominees(spark, data_dir)
+    return _nominees(_crawl(spark, data_dir, "index", "category"))
 
 
 def page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.page_rejects(_nominees(spark, data_dir), _pages(spark, data_dir))
+    fetches = _crawl(spark, data_dir, "index", "category")
+    return catalog.page_rejects(_nominees(fetches), fetches)
 
 
 def _book_columns(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    return catalog.book_fields(_pages(spark, data_dir)).select("book_url", *cols)
+    return catalog.book_fields(_crawl(spark, data_dir, "book")).select("book_url", *cols)
 
 
 def book_title_author(spark: SparkSession, data_dir: str) -> DataFrame:

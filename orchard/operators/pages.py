@@ -2,8 +2,9 @@
 
 Each page is parsed once, inside the task that scanned it (``mapInArrow``), by
 the small selector helper in :mod:`orchard.functions.html_select`; only the
-extracted fields -- a few short strings per page -- leave the task.  Choosing
-the latest good fetch of each URL therefore shuffles small rows, never HTML.
+extracted fields -- a few short strings per page -- leave the task.  They are
+written once and serve every later step: choosing the latest good fetch of each
+URL reads and shuffles small rows, never HTML.
 
 All cleaning of the extracted text (splitting, number parsing, URL joins) is
 left to Spark column expressions in the callers.
@@ -16,10 +17,11 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, BooleanType, DataType, IntegerType, LongType,
-                               MapType, StringType, StructField, StructType)
+from pyspark.sql.types import (ArrayType, BooleanType, DataType, IntegerType, LongType, MapType,
+                               StringType, StructField, StructType, TimestampNTZType)
 
 from orchard.functions.html_select import Field, Records, Select, find_all, find_path, parse, text_of
+from orchard.session import materialize
 
 # Scheme and host of an absolute URL ("https://host"), used to resolve site-relative links.
 SITE_PATTERN = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]+)"
@@ -86,53 +88,55 @@ def _arrow_schema(schema: StructType) -> pa.Schema:
     return pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
 
 
-def extract_fields(pages: DataFrame, specs: dict) -> DataFrame:
-    """One row per input page: ``page_id``, ``url`` and one column per named spec.
+FETCH_FIELDS = [StructField("page_id", LongType()), StructField("url", StringType()),
+                StructField("fetched_at", TimestampNTZType()), StructField("status", IntegerType()),
+                StructField("good", BooleanType())]
 
-    A :class:`Field` gives a string (text or attribute; NULL when its element is
-    absent) or a boolean (``exists``); a :class:`Records` gives an array of structs.
-    The page is parsed once for all specs.
+
+def read_fetches(pages: DataFrame, kinds: dict[str, tuple[str, dict]]) -> DataFrame:
+    """One row per fetch: ``page_id``, ``url``, ``fetched_at``, ``status``, ``good`` and a
+    struct column per kind of page.
+
+    ``kinds`` gives each kind's URL pattern and named field specs.  A :class:`Field` gives
+    a string (text or attribute; NULL when its element is absent) or a boolean
+    (``exists``); a :class:`Records` gives an array of structs.  The struct is NULL for
+    pages of other kinds and failed fetches.  Every page is read and parsed once, and
+    the result is kept in the checkpoint folder.
     """
-    names = list(specs)
-    out_schema = StructType(
-        [StructField("page_id", LongType()), StructField("url", StringType())]
-        + [StructField(n, _spec_type(specs[n])) for n in names])
-    arrow_schema = _arrow_schema(out_schema)
-    spec_list = [specs[n] for n in names]
+    specs = {kind: fields for kind, (_, fields) in kinds.items()}
+    types = {kind: StructType([StructField(n, _spec_type(f)) for n, f in fields.items()])
+             for kind, fields in specs.items()}
+    arrow_types = {kind: _arrow_type(t) for kind, t in types.items()}
+    names = [f.name for f in FETCH_FIELDS]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("page_id").to_pylist()
-            urls = batch.column("url").to_pylist()
-            htmls = batch.column("html").to_pylist()
-            rows = []
-            for page_id, url, html in zip(ids, urls, htmls):
-                row = {"page_id": page_id, "url": url}
+            found = {kind: [] for kind in specs}
+            for html, own in zip(batch.column("html").to_pylist(), batch.column("kinds").to_pylist()):
                 root = parse(html) if html is not None else None
-                for name, spec in zip(names, spec_list):
-                    if root is None:
-                        row[name] = [] if isinstance(spec, Records) else (
-                            False if spec.exists else None)
-                    else:
-                        row[name] = spec.read(root)
-                rows.append(row)
-            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
-
-    return pages.select("page_id", "url", "html").mapInArrow(run, out_schema)
-
-
-def extract_usable(pages: DataFrame, specs: dict, url_filter=None) -> DataFrame:
-    """:func:`extract_fields` over each URL's usable page.
-
-    Every good fetch whose URL passes ``url_filter`` is parsed where it is read;
-    the result is then cut to each URL's latest good fetch by a semi-join on the
-    narrow ``(url, page_id)`` winners.
-    """
-    candidates = good_fetches(pages)
-    if url_filter is not None:
-        candidates = candidates.where(url_filter)
-    winners = latest_good_fetch(candidates)
-    return extract_fields(candidates, specs).join(winners.select("page_id"), "page_id", "left_semi")
+                for kind, fields in specs.items():
+                    found[kind].append({n: f.read(root) for n, f in fields.items()}
+                                       if root is not None and kind in own else None)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(n) for n in names), *(pa.array(found[k], arrow_types[k]) for k in specs)],
+                [*names, *specs])
+
+    good = F.coalesce((F.col("status") < 400) & F.col("html").isNotNull(), F.lit(False))
+    own = F.array_compact(F.array(*[F.when(F.col("url").rlike(pattern), F.lit(kind))
+                                    for kind, (pattern, _) in kinds.items()]))
+    wanted = (pages.select("page_id", "url", "fetched_at", "status", good.alias("good"), "html",
+                           own.alias("kinds"))
+              .withColumn("html", F.when(F.col("good") & (F.size("kinds") > 0), F.col("html"))))
+    schema = StructType([*FETCH_FIELDS, *(StructField(k, t) for k, t in types.items())])
+    return materialize(wanted.mapInArrow(run, schema))
+
+
+def usable_fields(fetches: DataFrame, kind: str) -> DataFrame:
+    """``url`` and the fields of each URL's usable page among the pages of a kind."""
+    own = fetches.where(F.col(kind).isNotNull())
+    winners = own.groupBy("url").agg(
+        F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+    return own.join(winners.select("page_id"), "page_id", "left_semi").select("url", f"{kind}.*")
 
 
 # ---------------------------------------------------------------- generic elements

@@ -10,8 +10,8 @@ The crawl holds three kinds of page, told apart by URL:
 
 Each URL may have been fetched several times; its usable page is its latest
 fetch (by ``fetched_at``, then ``page_id``) with status below 400 and a body.
-Pages are parsed where they are scanned (see :mod:`orchard.operators.pages`);
-everything after that is column expressions, joins and windows.
+:func:`read_crawl` parses every page once, where it is scanned; everything after
+that works on its narrow result (``fetches``) with column expressions and joins.
 """
 
 from __future__ import annotations
@@ -24,12 +24,12 @@ from orchard.functions.statistics import pearson
 from orchard.operators.quantiles import join_group, ranked_histogram
 from orchard.session import materialize
 from orchard.sources.files import export_table
-from orchard.operators.pages import (extract_usable, good_fetches, site_of, strip_text,
+from orchard.operators.pages import (good_fetches, read_fetches, site_of, strip_text, usable_fields,
                                      usable_page_elements)
 
 INDEX_URL = r"/awards/[^/]+$"
 CATEGORY_URL = r"/awards/[^/]+/[^/]+$"
-BOOK_URL_MARK = "/book/show/"
+BOOK_URL = r"/book/show/"
 NBSP = "\u00a0"
 
 # Selectors of the award site's markup.
@@ -76,6 +76,12 @@ BOOK_SPEC = {
                         Select("span", cls="Text Text__body3 Text__subdued")), text="raw"),
 }
 
+PAGE_KINDS = {
+    "index": (INDEX_URL, INDEX_SPEC),
+    "category": (CATEGORY_URL, CATEGORY_SPEC),
+    "book": (BOOK_URL, BOOK_SPEC),
+}
+
 BOOK_FIELD_COLUMNS = ["title", "author", "avg_rating", "ratings", "reviews", "pages",
                       "publication_date", "kindle_price", "books", "followers"]
 
@@ -96,14 +102,19 @@ def _scaled_count(col, word: str):
     return F.when(num != "", F.round(value).cast("bigint"))
 
 
+def read_crawl(pages: DataFrame, *kinds: str) -> DataFrame:
+    """Every fetch with the fields of its page, for the given kinds of page (default: all)."""
+    return read_fetches(pages, {kind: PAGE_KINDS[kind] for kind in kinds or PAGE_KINDS})
+
+
 # ---------------------------------------------------------------- index and category pages
 
-def category_links(pages: DataFrame) -> DataFrame:
+def category_links(fetches: DataFrame) -> DataFrame:
     """Each category link of each award index page, in page order.
 
     List items without a link are skipped; ``link_position`` counts the kept ones.
     """
-    idx = extract_usable(pages, INDEX_SPEC, F.col("url").rlike(INDEX_URL))
+    idx = usable_fields(fetches, "index")
     kept = F.filter("items", lambda x: x["has_link"])
     links = idx.select("url", F.posexplode(kept).alias("pos", "item"))
     text = strip_text(F.col("item.text"))
@@ -117,13 +128,13 @@ def category_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def category_nominees(links: DataFrame, pages: DataFrame) -> DataFrame:
+def category_nominees(links: DataFrame, fetches: DataFrame) -> DataFrame:
     """Nominated books of each linked category page with their votes, paired by position.
 
     The n-th nominee cell pairs with the n-th vote text, up to the shorter list;
     cells without a link are dropped.
     """
-    cat = extract_usable(pages, CATEGORY_SPEC, F.col("url").rlike(CATEGORY_URL))
+    cat = usable_fields(fetches, "category")
     joined = links.select("category_url", "category").join(
         cat.withColumnRenamed("url", "category_url"), "category_url")
     paired = joined.select(
@@ -139,15 +150,13 @@ def category_nominees(links: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def page_rejects(nominees: DataFrame, pages: DataFrame) -> DataFrame:
+def page_rejects(nominees: DataFrame, fetches: DataFrame) -> DataFrame:
     """Nominated book links with no good fetch: never fetched, or every fetch failed.
 
-    Fetch history is reduced per URL on narrow columns before the join.
+    Fetch history is reduced per URL before the join.
     """
-    history = (pages.select("url", "page_id", "fetched_at", "status",
-                            ((F.col("status") < 400) & F.col("html").isNotNull()).alias("ok"))
-               .groupBy("url")
-               .agg(F.max("ok").alias("any_ok"),
+    history = (fetches.groupBy("url")
+               .agg(F.max("good").alias("any_ok"),
                     F.max_by("status", F.struct("fetched_at", "page_id")).alias("last_status")))
     wanted = nominees.groupBy("book_link").agg(F.count(F.lit(1)).alias("nominations"))
     out = wanted.join(history, wanted["book_link"] == history["url"], "left")
@@ -161,9 +170,9 @@ def page_rejects(nominees: DataFrame, pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- book pages
 
-def book_fields(pages: DataFrame) -> DataFrame:
+def book_fields(fetches: DataFrame) -> DataFrame:
     """Every field read from each usable book page, one row per ``book_url``."""
-    raw = extract_usable(pages, BOOK_SPEC, F.col("url").contains(BOOK_URL_MARK))
+    raw = usable_fields(fetches, "book")
     meta = F.col("meta")
     at = F.instr(meta, "ratings")
     has_ratings = meta.isNotNull() & (at > 0)
@@ -245,22 +254,29 @@ def _scope_ranks(df: DataFrame, order_col: str, partition: list[str]) -> DataFra
         (ahead + F.floor((F.col("c") + 1) / 2)).cast("bigint").alias("rank"))
 
 
-def books_ranked(details: DataFrame) -> DataFrame:
-    """Rank within the category text (``genre_rank``) and over all rows (``overall_rank``).
+def with_ranks(details: DataFrame) -> DataFrame:
+    """Add the rank within the category text (``genre_rank``) and over all rows (``overall_rank``).
 
     Both ranks come from one per-(scope, vote value) histogram ranked in sketch
     ranges (see ``_scope_ranks``) and are joined back on the vote value; NULL
     votes get NULL ranks.
     """
     ranks = _scope_ranks(details, "votes", ["category"])
+    ranks = ranks.withColumnRenamed("votes", "_votes")
     genre = ranks.where(F.col("_scope") != _ALL_ROWS).withColumnRenamed("rank", "genre_rank")
     overall = (ranks.where(F.col("_scope") == _ALL_ROWS).drop("_scope")
                .withColumnRenamed("rank", "overall_rank"))
-    keyed = details.withColumn("_scope", F.to_json(F.struct("category")))
-    ranked = (keyed.join(genre, ["_scope", "votes"], "left")
-              .join(overall, "votes", "left"))
-    return ranked.select("category_url", "book_id", "category", "votes", "genre_rank",
-                         "overall_rank")
+    # vote counts are never negative: rows without one are dealt over many keys that match nothing
+    votes = F.coalesce("votes", -1 - F.pmod(F.xxhash64("book_id", "category_url"), F.lit(4096)))
+    keyed = details.withColumns({"_scope": F.to_json(F.struct("category")), "_votes": votes})
+    return (keyed.join(genre, ["_scope", "_votes"], "left").join(overall, "_votes", "left")
+            .select(*details.columns, "genre_rank", "overall_rank"))
+
+
+def books_ranked(details: DataFrame) -> DataFrame:
+    """Both ranks of every nominee (see :func:`with_ranks`)."""
+    return with_ranks(details).select("category_url", "book_id", "category", "votes", "genre_rank",
+                                      "overall_rank")
 
 
 def rating_sum_by_category(clean: DataFrame) -> DataFrame:
@@ -317,12 +333,10 @@ def catalog(pages: DataFrame, keep=None) -> tuple[DataFrame, DataFrame]:
     stays lazy.
     """
     keep = keep or (lambda df: df)
-    links = category_links(pages)
-    nominees = keep(category_nominees(links, pages))
-    details = keep(book_details(nominees, book_fields(pages)))
-    ranks = books_ranked(details).select("category_url", "book_id", "genre_rank", "overall_rank")
-    table = books_clean(details).join(ranks, ["category_url", "book_id"]).select(*CATALOG_COLUMNS)
-    return table, page_rejects(nominees, pages)
+    fetches = read_crawl(pages)
+    nominees = keep(category_nominees(category_links(fetches), fetches))
+    details = keep(book_details(nominees, book_fields(fetches)))
+    return books_clean(with_ranks(details)).select(*CATALOG_COLUMNS), page_rejects(nominees, fetches)
 
 
 def write_catalog(pages: DataFrame, out_dir: str) -> tuple[str, str]:
@@ -331,8 +345,7 @@ def write_catalog(pages: DataFrame, out_dir: str) -> tuple[str, str]:
     The catalog goes to ``out_dir/catalog`` as CSV with a header row (no index
     column); rejected links to ``out_dir/rejects`` as CSV.  Returns both paths.
     The folder must not exist yet, so no earlier output is ever replaced.
-    Nominees and book details (one row per nominee) are checkpointed once, so
-    the pages are parsed once for both outputs.
+    Nominees and book details (one row per nominee) are checkpointed once for both outputs.
     """
     table, rejects = catalog(pages, keep=materialize)
     catalog_path, rejects_path = f"{out_dir}/catalog", f"{out_dir}/rejects"

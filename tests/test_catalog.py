@@ -90,6 +90,11 @@ def pages(spark):
         rows, "page_id bigint, url string, fetched_at timestamp_ntz, status int, html string")
 
 
+@pytest.fixture(scope="module")
+def fetches(pages):
+    return catalog.read_crawl(pages)
+
+
 def test_selector_text_modes():
     root = parse('<div class="a b"><p> x <b>y</b> </p><script>z</script></div>')
     div = Select("div", cls="a").matches
@@ -103,8 +108,8 @@ def test_selector_text_modes():
     assert recs == [{"t": "x y"}]
 
 
-def test_category_links(pages):
-    rows = catalog.category_links(pages).orderBy("link_position").collect()
+def test_category_links(fetches):
+    rows = catalog.category_links(fetches).orderBy("link_position").collect()
     assert [(r.link_position, r.category, r.hyperlink) for r in rows] == [
         (1, "Fiction & Lit", "/awards/9/fiction-books"),
         (2, "Poetry", "/awards/9/poetry-books"),
@@ -113,10 +118,10 @@ def test_category_links(pages):
     assert rows[0].category_text.startswith("Fiction & Lit\n")
 
 
-def test_nominees_pair_by_position(pages):
-    links = catalog.category_links(pages)
+def test_nominees_pair_by_position(fetches):
+    links = catalog.category_links(fetches)
     got = {(r.category, r.book_id): (r.book_link, r.votes)
-           for r in catalog.category_nominees(links, pages).collect()}
+           for r in catalog.category_nominees(links, fetches).collect()}
     assert got == {
         ("Fiction & Lit", "1"): (f"{SITE}/book/show/1.One", 12340),
         ("Fiction & Lit", "3"): (f"{SITE}/book/show/3.Three", 5),
@@ -126,16 +131,16 @@ def test_nominees_pair_by_position(pages):
     }
 
 
-def test_page_rejects(pages):
-    links = catalog.category_links(pages)
-    nominees = catalog.category_nominees(links, pages)
+def test_page_rejects(fetches):
+    links = catalog.category_links(fetches)
+    nominees = catalog.category_nominees(links, fetches)
     got = {r.book_link: (r.reason, r.last_status, r.nominations)
-           for r in catalog.page_rejects(nominees, pages).collect()}
+           for r in catalog.page_rejects(nominees, fetches).collect()}
     assert got == {f"{SITE}/book/show/5.Five": ("failed", 404, 1)}
 
 
-def test_book_fields(pages):
-    got = {r.book_url.rsplit("/", 1)[1]: r for r in catalog.book_fields(pages).collect()}
+def test_book_fields(fetches):
+    got = {r.book_url.rsplit("/", 1)[1]: r for r in catalog.book_fields(fetches).collect()}
     assert set(got) == {"1.One", "3.Three", "4.Four"}
     one, three, four = got["1.One"], got["3.Three"], got["4.Four"]
     assert (one.title, one.author) == ("One & Only", "AnnAuthor")
@@ -150,14 +155,14 @@ def test_book_fields(pages):
     assert four.publication_date == "Published March 2, 2020"
 
 
-def _details(pages):
-    links = catalog.category_links(pages)
-    nominees = catalog.category_nominees(links, pages)
-    return catalog.book_details(nominees, catalog.book_fields(pages))
+def _details(fetches):
+    links = catalog.category_links(fetches)
+    nominees = catalog.category_nominees(links, fetches)
+    return catalog.book_details(nominees, catalog.book_fields(fetches))
 
 
-def test_details_clean_and_rank(pages):
-    details = _details(pages)
+def test_details_clean_and_rank(fetches):
+    details = _details(fetches)
     assert details.count() == 4
     clean = {(r.category, r.book_id): r for r in catalog.books_clean(details).collect()}
     c3 = clean[("Fiction & Lit", "3")]
@@ -184,8 +189,8 @@ def test_mean_tie_rank_example(spark):
                    (9, 1, 1), (9, 1, 1)]
 
 
-def test_reports(pages):
-    details = _details(pages)
+def test_reports(fetches):
+    details = _details(fetches)
     titles = sorted(r.book_id for r in catalog.repeated_titles(details).collect())
     # book 1 sits in two categories, so its title is on two rows as well
     assert titles == ["1", "1", "3", "4"]
