@@ -13,11 +13,18 @@ never loses or repeats rows however the job is stopped and restarted.
 * :func:`start_daily_order_counts` keeps per-date order counts current: orders
   re-delivered in later files are dropped by state keyed on ``order_id``, a
   streaming aggregation without watermark holds one running count per date, and
-  each batch writes only the dates it changed.
+  each batch writes only the dates it changed.  Every ``FULL_EVERY``-th batch
+  writes all dates, so readers never look further back than that.
+
+Both jobs must remember every id: a copy can arrive however late, so no watermark
+could forget ids without counting some rows twice.  Use the RocksDB state store
+where the ids outgrow executor memory.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +36,7 @@ from orchard.sources.tables import schema_of
 CASES_TABLE = "cases"
 CASE_REJECTS = "rejects"
 ORDER_COUNTS = "order_counts"
+FULL_EVERY = 50
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -101,6 +109,10 @@ def start_daily_order_counts(spark: SparkSession, landing: str, out_dir: str, ch
               .groupBy("order_date").agg(F.count(F.lit(1)).alias("order_count")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % FULL_EVERY == 0:
+            changed = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            # one row per date; a single file appears whole or not at all
+            batch = _latest(_count_rows(batch.sparkSession, out_dir, batch_id).unionByName(changed)).coalesce(1)
         batch.write.mode("overwrite").parquet(f"{out_dir}/{ORDER_COUNTS}/batch_id={batch_id}")
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
@@ -108,9 +120,19 @@ def start_daily_order_counts(spark: SparkSession, landing: str, out_dir: str, ch
     return _trigger(writer, available_now, interval).start()
 
 
-def read_daily_order_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest count of every date: each batch wrote the dates it changed."""
+def _count_rows(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """What batches wrote since the last full one, that one included; only batches ``before`` a given one."""
     rows = spark.read.schema("order_date date, order_count bigint, batch_id bigint").parquet(
         f"{out_dir}/{ORDER_COUNTS}")
-    return rows.groupBy("order_date").agg(
-        F.max_by("order_count", "batch_id").alias("order_count"))
+    ids = [int(i) for i in re.findall(r"/batch_id=(\d+)/", "\n".join(rows.inputFiles()))]
+    last = max((i for i in ids if before is None or i < before), default=0)
+    return rows.where(F.col("batch_id").between(last - last % FULL_EVERY, last))
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("order_date").agg(F.max_by("order_count", "batch_id").alias("order_count"))
+
+
+def read_daily_order_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest count of every date."""
+    return _latest(_count_rows(spark, out_dir))

@@ -4,6 +4,7 @@ whatever the batch boundaries, restarts, arrival order and re-deliveries."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from orchard import jobs
@@ -63,7 +64,9 @@ def test_case_ingest_quarantines_bad_text(spark):
     assert [(r.encounter_id, r.reason) for r in rejects] == [(2, "unparseable or_schedule")]
 
 
-def test_daily_order_counts_match_batch(spark, sf0001):
+@pytest.mark.parametrize("full_every", [2, 50])
+def test_daily_order_counts_match_batch(spark, sf0001, monkeypatch, full_every):
+    monkeypatch.setattr(ingest, "FULL_EVERY", full_every)
     landing, out, checkpoint = _runs(spark)
     rows = read_table(spark, sf0001, "shop_orders")
     _land(rows, landing, "order_id", 1)
@@ -72,7 +75,8 @@ def test_daily_order_counts_match_batch(spark, sf0001):
     _land(rows, landing, "order_id", 0)
     _land(rows, landing, "order_id", 2)
     _land(rows, landing, "order_id", 1)  # re-delivered orders count once
-    ingest.start_daily_order_counts(spark, landing, out, checkpoint).awaitTermination()
+    ingest.start_daily_order_counts(spark, landing, out, checkpoint,
+                                    max_files_per_batch=1).awaitTermination()
     got = ingest.read_daily_order_counts(spark, out)
     want = jobs.daily_order_volume(spark, sf0001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -97,7 +101,7 @@ def test_case_ingest_replays_a_batch_that_failed_halfway(spark, sf0001, monkeypa
         return real(batch)
 
     monkeypatch.setattr(schedule, "rejected_cases", fail_on_second_batch)
-    query = ingest.start_case_ingest(spark, landing, out, checkpoint, max_files_per_batch=4)
+    query = ingest.start_case_ingest(spark, landing, out, checkpoint, max_files_per_batch=1)
     try:
         query.awaitTermination()
     except Exception:
