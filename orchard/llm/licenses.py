@@ -1,13 +1,16 @@
 """Find licence notices in documents.
 
 Each line and each paragraph of a text is normalised to lower-case words and compared with
-licence templates by the Dice coefficient over sets of word bigrams.  A template can only
-reach the threshold for passages of a similar size, so sizes prune the candidates first.
-Everything runs as DataFrame expressions within a row: nothing is shuffled.
+licence templates by the Dice coefficient over sets of word bigrams.  So are runs of words
+anywhere in the text, which finds notices in commented headers and between other sentences.
+A template can only reach the threshold where enough of its bigrams occur, so their number
+prunes the documents first.  Everything runs as DataFrame expressions within a row: nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame
@@ -25,21 +28,85 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def bigrams(tokens: Column) -> Column:
-    """64-bit hashes of the distinct pairs of neighbouring words; fewer than two words have none."""
-    return F.array_distinct(
-        F.zip_with(
-            F.slice(tokens, 1, F.greatest(F.size(tokens) - 1, F.lit(0))), F.slice(tokens, 2, F.size(tokens)),
-            lambda a, b: F.xxhash64(a, b),
-        )
+def _pairs(tokens: Column) -> Column:
+    """64-bit hashes of the pairs of neighbouring words, in order; fewer than two words have none."""
+    return F.zip_with(
+        F.slice(tokens, 1, F.greatest(F.size(tokens) - 1, F.lit(0))), F.slice(tokens, 2, F.size(tokens)),
+        lambda a, b: F.xxhash64(a, b),
     )
 
 
+def bigrams(tokens: Column) -> Column:
+    """The distinct pairs of neighbouring words, in the order of their first occurrence."""
+    return F.array_distinct(_pairs(tokens))
+
+
 def _once(value: Column) -> Column:
     """Compute a value in a step of its own, so that later uses read it and do not repeat the work."""
     return F.explode(F.array(value))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, for values within a lambda."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _places(pairs: Column, wanted: Column) -> Column:
+    """Where, from 0, an array has one of the wanted pairs."""
+    return F.array_compact(F.transform(pairs, lambda p, i: F.when(F.array_contains(wanted, p), i)))
+
+
+def _whole(passage: Column, near: Column, threshold: float) -> Column:
+    """A line or paragraph with its best template; null if none reaches the threshold."""
+    def best(tokens: Column) -> Column:
+        return _with(bigrams(tokens), lambda pairs: _with(
+            F.array_min(F.transform(near, lambda t: F.struct(
+                (-2 * F.size(F.array_intersect(t["pairs"], pairs)) / (F.size(t["pairs"]) + F.size(pairs))).alias("distance"),
+                t["license"].alias("license"),
+            ))),
+            lambda b: F.when(b["distance"] <= -threshold, F.struct(
+                b["license"].alias("license"), (-b["distance"]).alias("dice"), F.trim(passage).alias("passage"),
+                F.array_join(tokens, " ").alias("said"),
+            )),
+        ))
+
+    return _with(words(passage), best)
+
+
+def _runs(pairs: Column, t: Column, threshold: float) -> Column:
+    """For each pair of a template in a text, the run of words from there that is most like the template."""
+    def best(start: Column) -> Column:
+        # distinct pairs keep their order, so the k-th shared one at place p ends a run with k of p pairs shared
+        return _with(F.slice(pairs, start + 1, t["span"]), lambda run: _with(F.array_distinct(run), lambda seen: _with(
+            F.array_max(F.transform(_places(seen, t["pairs"]), lambda p, k: F.struct(
+                (2 * (k + 1) / (p + 1 + F.size(t["pairs"]))).alias("dice"), (k + 1).alias("shared"), p.alias("last"),
+            ))),
+            lambda b: F.struct(
+                (-b["shared"]).alias("shared"), (-b["dice"]).alias("distance"), t["license"].alias("license"),
+                start.alias("start"), (start + F.array_position(run, F.get(seen, b["last"])).cast("int")).alias("end"),
+            ),
+        )))
+
+    starts = _with(_places(pairs, t["pairs"]), lambda at: F.filter(at, lambda i, k: F.get(at, k + t["least"] - 1) - i < t["span"]))
+    return F.filter(F.transform(starts, best), lambda r: r["distance"] <= -threshold)
+
+
+def _apart(runs: Column) -> Column:
+    """Of runs that overlap, the one that shares most with its template, then the most alike."""
+    def add(kept: Column, r: Column) -> Column:
+        taken = F.exists(kept, lambda k: (k["start"] <= r["end"]) & (r["start"] <= k["end"]))
+        return F.when(taken, kept).otherwise(F.concat(kept, F.array(r)))
+
+    return F.aggregate(F.array_sort(runs), F.slice(runs, 1, 0), add)
+
+
+def _quote(text: Column, said: Column) -> Column:
+    """The first place of a text that has the given words, as it is written there."""
+    between = F.replace(said, F.lit(" "), F.lit(r"[^\p{L}\p{N}]+"))
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])"), between, F.lit(r"(?![\p{L}\p{N}])"))
+    return F.coalesce(F.regexp_substr(text, pattern), said)
+
+
 def scan(
     docs: DataFrame, notices: list[tuple[str, str]] | None = None, threshold: float = 0.8,
     id_col: str = "doc_id", text_col: str = "text",
@@ -47,42 +114,59 @@ def scan(
     """Every passage that matches a licence notice.
 
     Returns ``doc_id``, ``license``, ``dice`` and ``passage``: for each matching line or
-    paragraph the template with the highest coefficient (then the first name).  Passages with
+    paragraph the template with the highest coefficient (then the first name), and for notices
+    amid other text the run of words that matches.  Runs have up to ``(2 - threshold) / threshold``
+    times the words of their template; they do not overlap each other and are left out where a
+    matching line or paragraph of the document has the same words.  Lines and paragraphs with
     more than twice the characters of the longest template are no notices.  A passage that
     occurs twice in a document is reported once.  Null and empty texts match nothing.
     """
     spark = docs.sparkSession
     given = spark.createDataFrame(notices or templates(), "license string, notice string")
-    known = given.select("license", bigrams(words(F.col("notice"))).alias("pairs")).where("size(pairs) > 0").collect()
+    tokens = words(F.col("notice"))
+    known = given.select("license", bigrams(tokens).alias("pairs"), F.size(tokens).alias("n")).where("size(pairs) > 0").collect()
+    # dice = 2 common / (a + b) >= t needs min(a, b) / max(a, b) >= t / (2 - t), and common / a as well
+    ratio = threshold / (2 - threshold) - 1e-9  # sizes right on the bound stay in
     # a constant of a few thousand numbers: the templates do not grow with the corpus
     options = F.array(*(
-        F.struct(F.lit(k.license).alias("license"), F.array(*map(F.lit, k.pairs)).alias("pairs")) for k in known
+        F.struct(
+            F.lit(k.license).alias("license"), F.array(*map(F.lit, k.pairs)).alias("pairs"),
+            F.lit(math.ceil(len(k.pairs) * ratio)).alias("least"), F.lit(int((k.n - 1) / ratio)).alias("span"),
+        ) for k in known
     ))
-    every = F.array(*map(F.lit, sorted({p for k in known for p in k.pairs})))
-    # dice = 2 common / (a + b) >= t needs min(a, b) / max(a, b) >= t / (2 - t)
-    ratio = threshold / (2 - threshold) - 1e-9  # sizes right on the bound stay in
-    sizes = [len(k.pairs) for k in known]
+    every = sorted({p for k in known for p in k.pairs})
     longest = 2 * max(len(notice) for _, notice in notices or templates())
 
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    passages = F.array_distinct(F.concat(F.split(text, r"\R"), F.split(text, r"\R\s*\R")))
-    found = (
-        docs.select(F.col(id_col).alias("doc_id"), F.explode(passages).alias("passage"))
-        .where(F.length("passage") <= longest)
-        .select("*", _once(words(F.col("passage"))).alias("tokens"))
-        .select("doc_id", "passage", _once(bigrams(F.col("tokens"))).alias("pairs"))
-        .where(F.size("pairs").between(min(sizes) * ratio, max(sizes) / ratio) & F.arrays_overlap("pairs", every))
+    # few documents have enough pairs of any one template; only those are looked at closely
+    held = F.filter("pairs", lambda p: p.isin(every))
+    likely = (
+        docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+        .select("*", _once(words(F.col("text"))).alias("tokens"))
+        .select("*", _once(_pairs(F.col("tokens"))).alias("pairs"))
+        .select("*", _once(held).alias("held"))
+        .where(F.size("held") >= min(math.ceil(len(k.pairs) * ratio) for k in known))
+        .select("*", _once(F.filter(options, lambda t: F.size(F.array_intersect(t["pairs"], "held")) >= t["least"])).alias("near"))
+        .where(F.size("near") > 0)
     )
-    near = F.filter(options, lambda t: F.size(t["pairs"]).between(F.size("pairs") * ratio, F.size("pairs") / ratio))
-    scored = F.transform(
-        near,
-        lambda t: F.struct(
-            (-2 * F.size(F.array_intersect(t["pairs"], F.col("pairs"))) / (F.size(t["pairs"]) + F.size("pairs"))).alias("distance"),
-            t["license"].alias("license"),
-        ),
+    passages = F.filter(
+        F.array_distinct(F.concat(F.split("text", r"\R"), F.split("text", r"\R\s*\R"))), lambda p: F.length(p) <= longest,
     )
+    whole = F.array_compact(F.transform(passages, lambda p: _whole(p, F.col("near"), threshold)))
+    runs = F.flatten(F.transform("near", lambda t: _runs(F.col("pairs"), t, threshold)))
+    amid = F.transform("runs", lambda r: F.struct(
+        r["license"].alias("license"), (-r["distance"]).alias("dice"),
+        F.array_join(F.slice("tokens", r["start"] + 1, r["end"] - r["start"] + 1), " ").alias("said"),
+    ))
+    fresh = F.filter(amid, lambda r: ~F.exists(
+        "whole", lambda w: F.contains(F.concat(F.lit(" "), w["said"], F.lit(" ")), F.concat(F.lit(" "), r["said"], F.lit(" "))),
+    ))
+    quoted = F.transform(F.array_distinct(fresh), lambda r: F.struct(
+        r["license"].alias("license"), r["dice"].alias("dice"), _quote(F.col("text"), r["said"]).alias("passage"), r["said"].alias("said"),
+    ))
     return (
-        found.select("*", _once(F.array_min(scored)).alias("best"))
-        .where(F.col("best.distance") <= -threshold)
-        .select("doc_id", "best.license", (-F.col("best.distance")).alias("dice"), F.trim("passage").alias("passage"))
+        likely.select("*", _once(whole).alias("whole"))
+        .select("*", _once(runs).alias("runs"))
+        .withColumn("runs", _once(_apart(F.col("runs"))))
+        .select("doc_id", F.explode(F.concat("whole", quoted)).alias("found"))
+        .select("doc_id", "found.license", "found.dice", "found.passage")
     )

@@ -4,6 +4,7 @@ import json
 import math
 import random
 import re
+import textwrap
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -130,3 +131,32 @@ def test_license_scan_against_plain_dice(spark):
         assert found.get((i, line.strip())) == want, line
     assert [r.license for r in got if r.doc_id == 902] == [notices[5][0]]
     assert not [r for r in got if r.doc_id in (900, 901)]
+
+
+def test_license_notices_amid_other_text(spark):
+    notices = licenses.templates()
+    gpl = next(n for name, n in notices if name == "GPL-3.0" and n.startswith("This program"))
+    grant = next(n for name, n in notices if name == "MIT" and n.startswith("Permission"))
+    header = lambda mark, width, *parts: "\n".join(f"{mark} {line}".rstrip() for part in parts for line in [*textwrap.wrap(part, width), ""])
+    hope = (
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+        "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details."
+    )
+    # made-up texts; the name in them is invented
+    rows = [(1, "Copyright 2020 Jane Doe. Released under the MIT License. See the file LICENSE for details.")]
+    rows += [(w, header("#", w, "tool.py - does things", "Copyright 2020 Jane Doe", gpl, hope) + "\nimport os") for w in (60, 80, 100)]
+    rows += [(1000 + w, header(" *", w, "Copyright 2020 Jane Doe", grant, hope)) for w in (60, 80)]
+    story = " ".join(f"word{i}" for i in range(60))
+    middle = grant.replace("without limitation", "without any limitation of whatever kind that one might think of")
+    rows += [(2, f"{story} {middle} {story}"), (3, "Released in May under the trees. The license of the software is free to use.")]
+    rows += [(4, "Released under the MIT License.\nThe tool is Released under the MIT license, the data is licensed under CC BY 4.0, mostly.")]
+    got = {}
+    for r in licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        got.setdefault(r.doc_id, []).append((r.license, round(r.dice, 9), r.passage))
+    assert got.pop(1) == [("MIT", 1.0, "Released under the MIT License")]
+    assert sorted(got.pop(4)) == [("CC-BY-4.0", 1.0, "licensed under CC BY 4.0"), ("MIT", 1.0, "Released under the MIT License.")]
+    (found,) = got.pop(2)
+    assert found == ("MIT", round(plain_dice(middle, grant), 9), middle.rstrip(":"))
+    assert set(got) == {60, 80, 100, 1060, 1080}
+    for doc, found in got.items():
+        assert [f[:2] for f in found] == [("MIT" if doc > 1000 else "GPL-3.0", 1.0)], doc
