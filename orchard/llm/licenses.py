@@ -117,8 +117,7 @@ def scan(
     paragraph the template with the highest coefficient (then the first name), and for notices
     amid other text the run of words that matches.  Runs have up to ``(2 - threshold) / threshold``
     times the words of their template; they do not overlap each other and are left out where a
-    matching line or paragraph of the document has the same words.  Lines and paragraphs with
-    more than twice the characters of the longest template are no notices.  A passage that
+    matching line or paragraph of the document has the same words.  A passage that
     occurs twice in a document is reported once.  Null and empty texts match nothing.
     """
     spark = docs.sparkSession
@@ -135,7 +134,6 @@ def scan(
         ) for k in known
     ))
     every = sorted({p for k in known for p in k.pairs})
-    longest = 2 * max(len(notice) for _, notice in notices or templates())
 
     # few documents have enough pairs of any one template; only those are looked at closely
     held = F.filter("pairs", lambda p: p.isin(every))
@@ -148,9 +146,7 @@ def scan(
         .select("*", _once(F.filter(options, lambda t: F.size(F.array_intersect(t["pairs"], "held")) >= t["least"])).alias("near"))
         .where(F.size("near") > 0)
     )
-    passages = F.filter(
-        F.array_distinct(F.concat(F.split("text", r"\R"), F.split("text", r"\R\s*\R"))), lambda p: F.length(p) <= longest,
-    )
+    passages = F.array_distinct(F.concat(F.split("text", r"\R"), F.split("text", r"\R\s*\R")))
     whole = F.array_compact(F.transform(passages, lambda p: _whole(p, F.col("near"), threshold)))
     runs = F.flatten(F.transform("near", lambda t: _runs(F.col("pairs"), t, threshold)))
     amid = F.transform("runs", lambda r: F.struct(

@@ -160,3 +160,11 @@ def test_license_notices_amid_other_text(spark):
     assert set(got) == {60, 80, 100, 1060, 1080}
     for doc, found in got.items():
         assert [f[:2] for f in found] == [("MIT" if doc > 1000 else "GPL-3.0", 1.0)], doc
+
+
+def test_license_notice_in_a_wide_comment_box(spark):
+    grant = next(n for name, n in licenses.templates() if name == "MIT" and n.startswith("Permission"))
+    box = "\n".join(["/*" + "*" * 98, *(f" *{line:^97}*" for line in textwrap.wrap(grant, 60)), " " + "*" * 98 + "/"])
+    assert len(box) > 2 * len(grant)
+    (found,) = licenses.scan(spark.createDataFrame([(1, f"Title\n\n{box}\n\nint main")], "doc_id long, text string")).collect()
+    assert (found.license, found.dice, found.passage) == ("MIT", 1.0, box)
