@@ -101,32 +101,43 @@ def call_levels(calls: DataFrame) -> DataFrame:
 
 
 def link(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per call, and one per result without a call.
+    """One row per call, and one per result that is linked with no call.
 
     ``calls`` has ``conv_id, turn, call_id, name, arguments`` (JSON text), ``results`` has
     ``conv_id, turn, call_id, content`` and ``tools`` has ``name, schema`` (JSON text).  Of calls
-    or results that share an id within a conversation, the earliest counts; rows without
-    conversation or call id cannot be linked and are left out.
+    or results that share an id within a conversation, the earliest is linked; the later ones
+    and rows without conversation or call id are returned by themselves.
 
     Returns ``conv_id``, ``level``, ``turn``, ``call_id``, ``status`` (``ok``, ``invalid``,
-    ``no_result``, ``circular`` or ``no_call``), ``errors`` and ``record``, the canonical JSON.  Within a
-    conversation, ``level, turn, call_id`` is an order in which references point backwards.
+    ``no_result``, ``circular``, ``no_call``, ``repeated_id`` or ``no_id``), ``errors`` and ``record``, the
+    canonical JSON.  Within a conversation, ``level, turn, call_id`` is an order in which references
+    of linked calls point backwards; rows that are not linked have no level.
     """
-    def earliest(rows: DataFrame, *columns: str) -> DataFrame:
-        first = F.min(F.struct("turn", *columns)).alias("first")
-        return rows.where("conv_id is not null and call_id is not null").groupBy(*KEY).agg(first).select(*KEY, "first.*")
-
-    asked = materialize(earliest(calls, "name", "arguments"))
-    answered = earliest(results, "content").withColumnRenamed("turn", "answer_turn").withColumn("answered", F.lit(True))
+    has_id = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+
+    def earliest(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+        """The first row of each id, and all others with the reason why they are not linked."""
+        numbered = materialize(rows.select(*KEY, "turn", *columns, F.monotonically_increasing_id().alias("row")))
+        first = F.min(F.struct("turn", *columns, "row")).alias("first")
+        chosen = materialize(numbered.where(has_id).groupBy(*KEY).agg(first).select(*KEY, "first.*"))
+        others = numbered.join(chosen.select("row"), "row", "left_anti")
+        return chosen.drop("row"), others.drop("row").withColumn("apart", F.when(has_id, "repeated_id").otherwise("no_id"))
+
+    asked, more_asked = earliest(calls, "name", "arguments")
+    answered, more_answered = (
+        rows.withColumnRenamed("turn", "answer_turn").withColumn("answered", F.lit(True)) for rows in earliest(results, "content")
+    )
     schemas = tools.groupBy("name").agg(F.min("schema").alias("schema"))
     linked = (
         asked.withColumn("asked", F.lit(True)).join(answered, KEY, "full")
         .join(call_levels(asked), KEY, "left")
+        .unionByName(more_asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+        .unionByName(more_answered, allowMissingColumns=True)
         .join(schemas, "name", "left")
         .withColumn("out", F.arrow_udf(_write, "errors array<string>, record string")("call_id", "name", "arguments", "schema", "content"))
     )
     status = (
-        F.when(F.col("asked").isNull(), "no_call").when(F.col("level").isNull(), "circular")
+        F.when(F.col("apart").isNotNull(), F.col("apart")).when(F.col("asked").isNull(), "no_call").when(F.col("level").isNull(), "circular")
         .when(F.size("out.errors") > 0, "invalid").when(F.col("answered").isNull(), "no_result").otherwise("ok")
     )
     return linked.select(

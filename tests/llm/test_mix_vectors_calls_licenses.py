@@ -87,13 +87,22 @@ def test_tool_calls_are_ordered_checked_and_canonical(spark):
         (2, 3, "r", "add", {"x": True}), (2, 4, "s", "gone", {}), (None, 1, "a", "add", {}), (3, 1, None, "add", {}),
     ]
     calls = [(*c[:4], json.dumps(c[4])) for c in calls] + [(3, 2, "t", "add", "{broken"), (3, 3, "u", None, None)]
-    results = [(1, 2, "a", "3"), (1, 2, "a", "3"), (1, 4, "b", "é"), (1, 6, "c", None), (9, 1, "z", "lost")]
+    results = [(1, 2, "a", "3"), (1, 2, "a", "3"), (1, 4, "b", "é"), (1, 6, "c", None), (9, 1, "z", "lost"), (9, 2, None, "stray")]
     schema = {"type": "object", "required": ["x", "y"], "properties": {"x": {"type": "integer"}, "y": {"type": "integer"}}}
     got = tool_calls.link(
         spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string"),
         spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"),
         spark.createDataFrame([("add", json.dumps(schema))], "name string, schema string"),
     ).collect()
+    apart = [r for r in got if r.status in ("repeated_id", "no_id")]
+    assert sorted((r.status, r.conv_id or 0, r.turn, r.call_id or "", r.level, r.record) for r in apart) == [
+        ("no_id", 0, 1, "a", None, '{"arguments":{},"id":"a","name":"add","result":null}'),
+        ("no_id", 3, 1, "", None, '{"arguments":{},"id":null,"name":"add","result":null}'),
+        ("no_id", 9, 2, "", None, '{"arguments":{},"id":null,"name":null,"result":"stray"}'),
+        ("repeated_id", 1, 2, "a", None, '{"arguments":{},"id":"a","name":null,"result":"3"}'),
+        ("repeated_id", 1, 9, "a", None, '{"arguments":{"x":7,"y":7},"id":"a","name":"add","result":null}'),
+    ]
+    got = [r for r in got if r not in apart]
     status = {(r.conv_id, r.call_id): (r.status, r.level) for r in got}
     assert len(got) == len(status) == 10
     assert status == {
