@@ -123,7 +123,7 @@ def _compare(least: float):
 
 
 def near_vectors(
-    vectors: DataFrame, least: float = 0.95, tables: int = 3, parts: int = 2, tile_rows: int = 2048,
+    vectors: DataFrame, least: float = 0.95, tables: int = 6, parts: int = 2, tile_rows: int = 2048,
     id_col: str = "vec_id", vector_col: str = "embedding",
 ) -> DataFrame:
     """Link vectors whose cosine is at least ``least`` and group what the links connect.

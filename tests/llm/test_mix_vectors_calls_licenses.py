@@ -67,7 +67,7 @@ def test_vectors_against_brute_force(spark):
     rows += [(900 + i, rows[10][1]) for i in range(30)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").selectExpr("*", "1 as node", "2 as links")
     for tile_rows in (5, 2048):
-        got = {r.vec_id: r for r in vectors.near_vectors(df, tables=6, tile_rows=tile_rows).collect()}
+        got = {r.vec_id: r for r in vectors.near_vectors(df, tile_rows=tile_rows).collect()}
         assert len(got) == len(rows)
         usable = {i: np.array(v, float) for i, v in rows if v and None not in v and np.isfinite(v).all() and np.any(v)}
         near = lambda a, b: a != b and len(usable[a]) == len(usable[b]) and usable[a] @ usable[b] / np.linalg.norm(usable[a]) / np.linalg.norm(usable[b]) >= 0.95
@@ -78,6 +78,17 @@ def test_vectors_against_brute_force(spark):
     assert vectors.near_vectors(df.limit(0)).count() == 0
 
 
+def test_vectors_right_at_the_threshold_meet(spark):
+    draw = np.random.default_rng(11)
+    a, b = draw.normal(size=(2, 3000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.9501 * a + math.sqrt(1 - 0.9501**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    rows = [(2 * i + k, v.tolist()) for i, pair in enumerate(zip(a, b)) for k, v in enumerate(pair)]
+    got = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert got.where("n_links = 0").count() == 0
+
+
 def test_tool_calls_are_ordered_checked_and_canonical(spark):
     # all calls here are made up for the test
     ref = lambda c: {"$ref": c}
