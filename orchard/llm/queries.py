@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.llm import (
-    byte_bpe, exact_dedup, licenses, mixing, quality, simhash, token_files, toxicity, vectors,
+    byte_bpe, exact_dedup, licenses, merkle, mixing, quality, resampling, simhash, token_files, top_k, toxicity, vectors,
 )
 from orchard.llm.labelled import held_out
 from orchard.session import checkpoint_root
@@ -97,3 +97,40 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line or paragraph that matches a licence notice."""
     return licenses.scan(_table(spark, data_dir, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document against the manifest of all documents.
+
+    Half of the documents are checked as a copy that lost its line breaks; such a copy is
+    verified only if the text had none.
+    """
+    docs = _table(spark, data_dir, "documents")
+    about = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    proofs = merkle.prove(docs.select(
+        F.col("source").alias("tree"), F.col("doc_id").alias("id"), merkle.leaf_digest(*about, F.col("text")).alias("leaf"),
+        F.when(damaged, merkle.leaf_digest(*about, F.replace("text", F.lit("\n"), F.lit("")))).alias("claim"),
+    ))
+    siblings = F.array_join(F.transform("proof", lambda run: F.concat(run["before"], run["after"])), "")
+    return proofs.select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        merkle.fold(F.coalesce("claim", "leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents of some length, by likeness to the benchmark texts."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner products for every twentieth embedding.
+
+    Components are taken in whole 64ths, rounded down.  Embeddings that hold a null or a
+    number that is not finite take no part.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.when(finite, F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))))
+    table = _table(spark, data_dir, "embeddings").select("vec_id", whole.alias("vector"))
+    return top_k.top_k(table, F.col("vec_id") % 20 == 0)
