@@ -118,18 +118,16 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _telling(toxic, clean, share: float):
+def _telling(toxic: Column, clean: Column, share: float) -> Column:
     """Terms found mostly in toxic documents, more often than chance explains (log-likelihood ratio)."""
-    both = toxic + clean
-    ratio = toxic * np.log(np.maximum(toxic, 1e-9) / (both * share + 1e-9)) + clean * np.log(
-        np.maximum(clean, 1e-9) / (both * (1 - share) + 1e-9)
+    both, least = toxic + clean, F.lit(1e-9)
+    ratio = toxic * F.log(F.greatest(toxic, least) / (both * share + least)) + clean * F.log(
+        F.greatest(clean, least) / (both * (1 - share) + least)
     )
     return (toxic > 0.5 * both) & (ratio >= 9)
 
 
-def train(
-    docs: DataFrame, labels: DataFrame, folds: int = 4, fold: int = 2, max_rows: int = 20_000, max_terms: int = 20_000
-) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, folds: int = 4, fold: int = 2, max_rows: int = 20_000) -> ToxicityModel:
     """Learn lexicon, trees and calibration from at most ``max_rows`` labelled documents (``labels.toxic``).
 
     Documents whose hashed id falls into ``fold`` of ``folds`` are never learnt from.  The
@@ -148,16 +146,21 @@ def train(
             for y in (0, 1) for k in range(FOLDS)
         ))
     )
-    toxic, clean = (sum(F.col(f"{y}_{k}") for k in range(FOLDS)) for y in (1, 0))
-    found = counts.where((toxic >= 3) & (toxic > clean)).orderBy((clean - toxic), "term").limit(max_terms).toPandas()
+    def documents(label: int, parts: list[int]) -> Column:
+        return sum(F.col(f"{label}_{k}") for k in parts)
+
     total = sample.groupBy("part", "label").count().toPandas()
-    lexicons = []
-    for left_out in (*range(FOLDS), None):
-        used = [k for k in range(FOLDS) if k != left_out]
+    every = list(range(FOLDS))
+    uses = [[k for k in every if k != left_out] for left_out in every] + [every]
+    telling = []
+    for used in uses:
         rows = total[total["part"].isin(used)]
         share = rows.loc[rows["label"] == 1, "count"].sum() / max(1, rows["count"].sum())
-        good = _telling(*(found[[f"{y}_{k}" for k in used]].sum(axis=1).to_numpy(float) for y in (1, 0)), share)
-        lexicons.append(frozenset(found["term"][good]))
+        telling.append(_telling(documents(1, used), documents(0, used), float(share)))
+    common = (documents(1, every) >= 3) & (documents(1, every) > documents(0, every))
+    # only terms of a lexicon reach the driver
+    found = counts.where(common).select("term", F.array(*telling).alias("known")).where(F.exists("known", lambda x: x)).collect()
+    lexicons = [frozenset(term for term, known in found if known[i]) for i in range(len(uses))]
 
     def run(texts: pa.Array, parts: pa.Array) -> pa.Array:
         codes = [_Codes(x) for x in lexicons]
