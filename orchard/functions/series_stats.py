@@ -170,12 +170,12 @@ class Fit:
 def ols(f: np.ndarray, n: int, x_rows: np.ndarray, y_rows: np.ndarray) -> Fit | None:
     """Least squares of the y combinations on the x combinations of the factored columns.
 
-    None if there are too few rows or the regressors depend on each other.
+    None if there are fewer rows than regressors or the regressors depend on each other.
     """
     r = len(x_rows)
     x, y = f @ x_rows.T, f @ y_rows.T
     length = np.linalg.norm(x, axis=0)
-    if n <= r or len(f) < r or not np.isfinite(x).all() or not np.isfinite(y).all() or not length.all():
+    if n < r or len(f) < r or not np.isfinite(x).all() or not np.isfinite(y).all() or not length.all():
         return None
     both = np.linalg.qr(np.hstack([x / length, y]), mode="r")
     spread = np.linalg.svd(both[:r, :r], compute_uv=False)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orchard.operators import profiling
 from orchard.plans import orders as shop
-from orchard.plans import catalog, sales, schedule, series
+from orchard.plans import catalog, forecasting, sales, schedule, series
 from orchard.session import new_folder, state_folder
 from orchard.sources.files import export_table
 from orchard.sources.tables import declared_columns, read_table
@@ -469,6 +469,29 @@ def forecast_accuracy(spark: SparkSession, data_dir: str, table: str = SERIES_TA
     return series.forecast_accuracy(series.forecast_vs_actual(fc, split, names))
 
 
+def var_forecast_intervals(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE, p: int = 1,
+                           steps: int = 7, level: float = 0.95) -> DataFrame:
+    split, names, unit = _split_grid(spark, data_dir, table)
+    return forecasting.forecast_intervals(split, series.moments(split), names, unit, p, steps, level)
+
+
+def var_irf(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE, p: int = 1,
+            horizon: int = 10) -> DataFrame:
+    mom, names = _moments(spark, data_dir, table)
+    return forecasting.impulse_responses(mom, names, p, horizon)
+
+
+def var_backtest(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE, p: int = 1,
+                 steps: int = 7) -> DataFrame:
+    grid, names, _ = _series_grid(spark, data_dir, table)
+    return forecasting.backtest(grid, names, p, steps)
+
+
+def var_auto_forecast(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE) -> DataFrame:
+    split, names, unit = _split_grid(spark, data_dir, table)
+    return forecasting.auto_forecast(split, series.moments(split), names, unit)
+
+
 def var_forecast_job(spark: SparkSession, data_dir: str, table: str = SERIES_TABLE) -> DataFrame:
     """Grid, split, fit VAR(1), forecast the held-out week and score it.
 
@@ -491,8 +514,7 @@ def var_forecast_job(spark: SparkSession, data_dir: str, table: str = SERIES_TAB
     forecasts = series.var_forecast(split, coefs, names, unit, 1, 7)
     forecasts.write.mode("errorifexists").parquet(f"{out_dir}/forecasts")
     forecasts = spark.read.parquet(f"{out_dir}/forecasts")
-    accuracy = series.all_keys_accuracy(
-        series.forecast_accuracy(series.forecast_vs_actual(forecasts, split, names)), grid, names)
+    accuracy = series.forecast_accuracy(series.forecast_vs_actual(forecasts, split, names))
     accuracy.write.mode("errorifexists").parquet(f"{out_dir}/accuracy")
     return spark.read.parquet(f"{out_dir}/accuracy")
 

@@ -202,7 +202,8 @@ def moments(split_grid: DataFrame, n_test: int = HOLDOUT, block: int = DEFAULT_B
     the training and test periods and the head rows (kind, period, values).
     """
     t_train = train_periods(n_test)
-    depth = F.greatest(F.lit(12), F.least(
+    # 12 lags of changes reach back 13 periods
+    depth = F.greatest(F.lit(13), F.least(
         F.ceil(F.lit(12.0) * F.pow(t_train / 100.0, 0.25)),
         F.floor(t_train / 2) - 2) + 1).cast("long")
     base = split_grid.select(KEY, "period", "periods", *VALUES,
@@ -313,18 +314,16 @@ def granger(mom: DataFrame, names: list[str], maxlag: int = 12,
 
 def granger_matrix(tests: DataFrame, names: list[str]) -> DataFrame:
     """Least lag p-value (each rounded to 4 places first) per ordered pair, self-pairs 1.0."""
-    best = tests.groupBy(KEY, "response", "predictor").agg(
-        F.min(F.bround("p_value", 4)).alias("p_value"))
-    keys = tests.select(KEY).distinct()
-    pairs = keys.select(KEY, F.explode(F.array(*[
-        F.struct(F.lit(a).alias("response"), F.lit(b).alias("predictor"))
-        for a in names for b in names])).alias("_p")).select(KEY, "_p.*")
-    out = pairs.join(best, [KEY, "response", "predictor"], "left")
-    return out.select(
-        KEY, F.concat("response", F.lit("_y")).alias("response"),
-        F.concat("predictor", F.lit("_x")).alias("predictor"),
-        F.when(F.col("response") == F.col("predictor"), F.lit(1.0))
-        .otherwise(F.col("p_value")).alias("p_value"))
+    pairs = [(a, b) for a in names for b in names]
+
+    def least(response: str, predictor: str):
+        chosen = (F.col("response") == response) & (F.col("predictor") == predictor)
+        return F.lit(1.0) if response == predictor else F.min(F.when(chosen, F.bround("p_value", 4)))
+
+    best = tests.groupBy(KEY).agg(F.array(*[least(a, b) for a, b in pairs]).alias("_best"))
+    cells = F.array(*[F.struct(F.lit(f"{a}_y").alias("response"), F.lit(f"{b}_x").alias("predictor"),
+                               F.col("_best")[i].alias("p_value")) for i, (a, b) in enumerate(pairs)])
+    return best.select(KEY, F.explode(cells).alias("_c")).select(KEY, "_c.*")
 
 
 def johansen(mom: DataFrame, k: int = 5, alpha: float = 0.05) -> DataFrame:
@@ -352,14 +351,14 @@ def _dot(x, w):
 def var_residuals(split_grid: DataFrame, coefs: DataFrame, names: list[str], p: int = 1,
                   block: int = DEFAULT_BLOCK) -> DataFrame:
     """Actual, one-step fitted value and residual for every training period with p
-    earlier periods."""
+    earlier periods.  A series whose fit is singular keeps its rows, without fitted values."""
     train = split_grid.where(F.col("split") == "train").select(KEY, "ts", "period", *VALUES)
     lags = with_lags(train, [KEY], "period", VALUES, p, block).where(F.col("period") >= p)
     x = F.concat(F.array(F.lit(1.0)), F.flatten(F.transform(
         F.sequence(F.lit(0), F.lit(p - 1)),
         lambda j: F.array(*[F.col(f"{v}_lags")[j] for v in VALUES]))))
     q = st.K * p + 1
-    joined = lags.join(coefs.where(F.col("coef").isNotNull()), KEY)
+    joined = lags.join(coefs, KEY)
     fitted = []
     for e in range(st.K):
         w = F.transform(F.sequence(F.lit(0), F.lit(q - 1)), lambda i: F.col("coef")[i * st.K + e])
@@ -372,7 +371,8 @@ def var_residuals(split_grid: DataFrame, coefs: DataFrame, names: list[str], p:
 
 
 def durbin_watson(residuals: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Σ(e_t − e_{t−1})² / Σe_t² per series and variable, rounded half-even to 2 places."""
+    """Σ(e_t − e_{t−1})² / Σe_t² per series and variable, rounded half-even to 2 places;
+    null without residuals or where all are 0."""
     lags = with_lags(residuals.select(KEY, "variable", "period", "residual"),
                      [KEY, "variable"], "period", ["residual"], 1, block)
     step = F.col("residual") - F.col("residual_lags")[0]
@@ -383,37 +383,60 @@ def durbin_watson(residuals: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame
                       .alias("dw"))
 
 
-FORECAST_SCHEMA = _schema("series_key bigint, step int, f1 double, f2 double, f3 double")
-
-
-def var_forecast(split_grid: DataFrame, coefs: DataFrame, names: list[str], unit: str,
-                 p: int = 1, steps: int = HOLDOUT, n_test: int = HOLDOUT) -> DataFrame:
-    """Recursive forecasts of the ``steps`` periods after each series' training end."""
+def last_periods(split_grid: DataFrame, count: int, n_test: int = HOLDOUT) -> DataFrame:
+    """Per series the time of its first period, its training length and the last ``count``
+    training periods (fewer if it has no more)."""
     t_train = train_periods(n_test)
-    last = (split_grid.where((F.col("period") < t_train) & (F.col("period") >= t_train - p))
+    known = F.col("period") < t_train
+    # the first period tells when the series starts, also where nothing is left for training
+    return (split_grid.where((F.col("period") >= t_train - count) & known | (F.col("period") == 0))
             .groupBy(KEY).agg(
-                F.array_sort(F.collect_list(F.struct("period", *VALUES))).alias("hist"),
-                F.first(F.timestamp_add(unit, -F.col("period"), F.col("ts"))).alias("start"),
-                F.first(t_train).alias("t_train")))
-    ready = last.join(coefs.where(F.col("coef").isNotNull()), KEY)
+                F.array_sort(F.collect_list(F.when(known & (F.col("period") >= t_train - count),
+                                                   F.struct("period", *VALUES)))).alias("hist"),
+                F.min("ts").alias("start"), F.first(t_train).alias("t_train")))
+
+
+def forecast_wide(last: DataFrame, fits: DataFrame, unit: str, steps: int = HOLDOUT) -> DataFrame:
+    """``ts``, ``step`` (from 0) and forecasts f1..f3 of the ``steps`` periods after each training
+    end, beside the columns of ``fits``.
+
+    ``fits`` has one row per series with ``coef``, whose length tells the number of lags; if it
+    also has ``differenced`` true, the coefficients are for changes, which are added up onto the
+    last value.  Series without coefficients or with too short a history get null forecasts.
+    """
+    ready = last.join(fits, KEY)
+    changes = F.col("differenced") if "differenced" in fits.columns else F.lit(False)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for row in pdf.to_dict("records"):
-                hist = np.array([[h[v] for v in VALUES] for h in row["hist"]], dtype=float)
-                if len(hist) < p:
-                    continue
-                coef = np.asarray(row["coef"], dtype=float).reshape(-1, st.K)
-                for s, f in enumerate(st.forecast(coef, hist, steps)):
-                    out.append((int(row[KEY]), s, float(f[0]), float(f[1]), float(f[2])))
-            yield pd.DataFrame(out, columns=["series_key", "step", "f1", "f2", "f3"])
-
-    fc = ready.select(KEY, "hist", "coef").mapInPandas(run, FORECAST_SCHEMA)
-    when = last.select(KEY, "start", "t_train")
-    wide = fc.join(when, KEY).select(
-        KEY, F.timestamp_add(unit, F.col("t_train") + F.col("step"), F.col("start")).alias("ts"),
-        "f1", "f2", "f3")
+                found = np.full((steps, st.K), None)
+                if row["coef"] is not None:
+                    coef = np.asarray(row["coef"], dtype=float).reshape(-1, st.K)
+                    hist = np.array([[h[v] for v in VALUES] for h in row["hist"]], dtype=float).reshape(-1, st.K)
+                    past = np.diff(hist, axis=0) if row["changes"] else hist
+                    if len(past) >= (len(coef) - 1) // st.K and len(hist):
+                        found = st.forecast(coef, past, steps)
+                        found = hist[-1] + np.cumsum(found, axis=0) if row["changes"] else found
+                out += [(row[KEY], s, *f) for s, f in enumerate(found.tolist())]
+            yield pd.DataFrame(out, columns=[KEY, "step", "f1", "f2", "f3"])
+
+    steps_ahead = ready.select(KEY, "hist", "coef", changes.alias("changes")).mapInPandas(
+        run, f"{KEY} bigint, step int, f1 double, f2 double, f3 double")
+    ahead = F.col("t_train") + F.col("step")
+    return steps_ahead.join(ready.drop("hist"), KEY).select(
+        KEY, F.timestamp_add(unit, ahead, F.col("start")).alias("ts"), "step", "f1", "f2", "f3",
+        *[c for c in fits.columns if c != KEY])
+
+
+def var_forecast(split_grid: DataFrame, coefs: DataFrame, names: list[str], unit: str,
+                 p: int = 1, steps: int = HOLDOUT, n_test: int = HOLDOUT) -> DataFrame:
+    """Recursive forecasts of the ``steps`` periods after each series' training end.
+
+    Every series has its rows; they are null where the fit is singular or too short.
+    """
+    wide = forecast_wide(last_periods(split_grid, p, n_test), coefs, unit, steps)
     return to_long(wide, names, {"forecast": ["f1", "f2", "f3"]}, [KEY, "ts"])
 
 
@@ -429,10 +452,12 @@ def forecast_vs_actual(forecasts: DataFrame, split_grid: DataFrame, names: list[
 
 
 def forecast_accuracy(pairs: DataFrame) -> DataFrame:
-    """MAPE, ME, MAE, MPE, RMSE, correlation and min-max error per series and variable."""
+    """MAPE, ME, MAE, MPE, RMSE, correlation and min-max error per series and variable; null
+    for series without forecasts."""
     f, a = F.col("forecast"), F.col("actual")
     e = f - a
-    hi, lo = F.greatest(f, a), F.least(f, a)
+    # greatest and least skip nulls, so an absent forecast must hide the actual value too
+    hi, lo = (F.when(f.isNotNull(), pick(f, a)) for pick in (F.greatest, F.least))
     agg = pairs.groupBy(KEY, "variable").agg(
         F.avg(F.when(a != 0, F.abs(e) / F.abs(a))).alias("mape"),
         F.avg(e).alias("me"),
@@ -455,10 +480,3 @@ def forecast_accuracy(pairs: DataFrame) -> DataFrame:
         r(F.col("rmse")).alias("rmse"),
         r(F.col("corr")).alias("corr"),
         F.when(F.col("zero_hi") == 0, r(1 - F.col("mm"))).alias("minmax"))
-
-
-def all_keys_accuracy(accuracy: DataFrame, grid: DataFrame, names: list[str]) -> DataFrame:
-    """Accuracy rows for every series and variable; series without a fit get nulls."""
-    keys = grid.select(KEY).distinct().select(
-        KEY, F.explode(F.array(*[F.lit(n) for n in names])).alias("variable"))
-    return keys.join(accuracy, [KEY, "variable"], "left")
