@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from orchard.operators import profiling
 from orchard.plans import orders as shop
-from orchard.plans import catalog, forecasting, sales, schedule, series
+from orchard.plans import catalog, forecasting, people, sales, schedule, schedule_causes, series
 from orchard.session import new_folder, state_folder
-from orchard.sources.files import export_table
+from orchard.sources.files import export_table, read_csv
 from orchard.sources.tables import declared_columns, read_table
 
 
@@ -36,13 +36,24 @@ def _report_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.cases_with_gaps(_cases(spark, data_dir))
 
 
+def _save_cases(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Parse the export once into ``folder/staged``, and split that into ``cases`` and ``rejects``."""
+    staged = _saved(schedule.staged_cases(read_table(spark, data_dir, "surgical_cases")), folder, "staged")
+    export_table(schedule.rejected_cases(staged), f"{folder}/rejects")
+    return _saved(schedule.accepted_cases(staged), folder, "cases")
+
+
+def _save_enriched(cases: DataFrame, folder: str) -> DataFrame:
+    """Write the enriched cases to ``folder/enriched``, in a folder for each month."""
+    enriched = schedule.enrich_cases(cases)
+    by_month = enriched.withColumn("encounter_month", F.date_format("encounter_date", "yyyy-MM"))
+    return _saved(by_month, folder, "enriched", ("encounter_month",)).select(enriched.columns)
+
+
 def cases_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the typed ``cases`` and the ``rejects`` under ``out_dir`` (default: a new folder
     under the checkpoint root) and return the cases."""
-    folder = out_dir or new_folder(spark, "cases_ingest")
-    accepted, rejects = schedule.clean_cases(read_table(spark, data_dir, "surgical_cases"))
-    export_table(rejects, f"{folder}/rejects")
-    return _saved(accepted, folder, "cases")
+    return _save_cases(spark, data_dir, out_dir or new_folder(spark, "cases_ingest"))
 
 
 def cases_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +62,37 @@ def cases_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cases_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the enriched ``cases`` under ``out_dir``, in a folder for each month, and return them."""
-    enriched = schedule.enrich_cases(_cases(spark, data_dir))
-    by_month = enriched.withColumn("encounter_month", F.date_format("encounter_date", "yyyy-MM"))
-    saved = _saved(by_month, out_dir or new_folder(spark, "cases_enrich"), "cases", ("encounter_month",))
-    return saved.select(enriched.columns)
+    """Write the ``enriched`` cases under ``out_dir``, in a folder for each month, and return them."""
+    return _save_enriched(_cases(spark, data_dir), out_dir or new_folder(spark, "cases_enrich"))
+
+
+REPORT_CSV_SCHEMA = ("cpt_code bigint, cpt_description string, service string, booked_time_min bigint, "
+                     "case_count bigint, avg_in_room_time_min double")
+
+
+def schedule_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From the raw export to the saved report of booked against actual time per procedure.
+
+    Writes ``cases``, ``rejects`` and ``enriched`` as Parquet and ``report`` as CSV under
+    ``out_dir`` (default: a new folder for each run) and returns the report as read back.
+    """
+    folder = out_dir or new_folder(spark, "schedule_report")
+    enriched = _save_enriched(_save_cases(spark, data_dir, folder), folder)
+    path = export_table(schedule.booked_vs_actual_by_code(enriched), f"{folder}/report", "csv")
+    return read_csv(spark, path, REPORT_CSV_SCHEMA, multiline=True)
+
+
+def load_case_exports(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Load case exports that arrive as CSV files, one row per record.
+
+    Malformed records keep their text in ``malformed_record`` and are also written to
+    ``malformed`` under ``out_dir``; the files are read once, into ``records``.
+    """
+    folder = out_dir or new_folder(spark, "case_exports")
+    records = read_csv(spark, csv_path, "surgical_cases", multiline=True, malformed="malformed_record")
+    saved = _saved(records, folder, "records")
+    export_table(saved.where("malformed_record is not null").select("malformed_record"), f"{folder}/malformed")
+    return saved
 
 
 def case_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +168,21 @@ buffer_what_if = _report(schedule.buffer_what_if)
 rebook_from_history = _report(schedule.rebook_from_history)
 turnaround_after_late = _report(schedule.turnaround_after_late)
 overrun_quantiles_approx = _report(schedule.overrun_quantiles_approx)
+rebooking_impact = _report(schedule_causes.rebooking_impact)
+
+
+def _enriched_report(fn):
+    """A report that needs no successor gaps."""
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(schedule.enrich_cases(_cases(spark, data_dir)))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+overrun_predictors = _enriched_report(schedule_causes.overrun_predictors)
+delay_causes_by_service = _enriched_report(schedule_causes.delay_causes_by_service)
+staffing_by_hour = _enriched_report(schedule_causes.staffing_by_hour)
 
 
 # ---------------------------------------------------------------- sales
@@ -161,6 +213,10 @@ def sales_quarter_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_quarter_change(_sales_fact(spark, data_dir))
 
 
+def latest_quarter_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.latest_quarter_review(_sales_fact(spark, data_dir))
+
+
 # ---------------------------------------------------------------- shop orders
 
 
@@ -180,7 +236,7 @@ def shop_orders_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     folder = out_dir or new_folder(spark, "shop_orders_load")
     _save_broken_links(orders, customers, items, folder)
     export_table(customers, f"{folder}/customers")
-    export_table(items, f"{folder}/items")
+    export_table(shop.typed_items(items), f"{folder}/items")
     return _saved(shop.orders_load(orders, customers, items), folder, "orders")
 
 
@@ -217,6 +273,19 @@ def orders_without_items(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "shop_order_items"))
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders, customers, items = _shop_tables(spark, data_dir)
+    return people.customer_history(customers, orders, items)
+
+
+def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.customer_address_history(*_shop_tables(spark, data_dir)[:2])
+
+
+def purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.purchase_cohorts(*_shop_tables(spark, data_dir)[:2])
+
+
 # ---------------------------------------------------------------- profiles
 
 # The table each ready-made profile job describes; the operators take any DataFrame.

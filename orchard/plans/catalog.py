@@ -23,7 +23,7 @@ from orchard.functions.html_select import Field, Records, Select
 from orchard.functions.statistics import pearson
 from orchard.operators.quantiles import join_group, ranked_histogram
 from orchard.session import materialize
-from orchard.sources.files import export_table
+from orchard.sources.files import export_table, read_csv
 from orchard.operators.pages import (good_fetches, read_fetches, site_of, strip_text, usable_fields,
                                      usable_page_elements)
 
@@ -363,9 +363,7 @@ CATALOG_CSV_SCHEMA = (
 
 def read_catalog(spark, catalog_path: str) -> DataFrame:
     """Read a written catalog back with its declared types; titles may hold line breaks."""
-    return (spark.read.option("header", True).option("multiLine", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .schema(CATALOG_CSV_SCHEMA).csv(catalog_path))
+    return read_csv(spark, catalog_path, CATALOG_CSV_SCHEMA, multiline=True)
 
 
 def page_elements_links(pages: DataFrame) -> DataFrame:

@@ -18,6 +18,11 @@ def typed_orders(orders: DataFrame) -> DataFrame:
     return orders.withColumns({c: parse_iso_timestamp(F.col(c)) for c in ORDER_TIME_COLUMNS})
 
 
+def typed_items(items: DataFrame) -> DataFrame:
+    """Order lines with the shipping limit parsed; bad text gives NULL."""
+    return items.withColumn("shipping_limit_date", parse_iso_timestamp(F.col("shipping_limit_date")))
+
+
 def orders_load(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
     """Typed orders with the buyer's person id and the order's item count and value.
 

@@ -1,14 +1,13 @@
 """Wholesale sales: the wide order table turned into a labelled sales fact, and its cubes.
 
-The two dimension tables are lookups (a handful of channels and customer types);
-each is broadcast once a bounded count proves it small, else the join is left to
-Catalyst and adaptive execution. The fact is joined *before* the six-fold unpivot so
+The two dimension tables are lookups (a handful of channels and customer types); their
+joins are left to Catalyst and adaptive execution. The fact is joined *before* the six-fold unpivot so
 the join sees one row per order, and the unpivot itself is an `Expand` with no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.functions.timeparse import parse_iso_date_prefix
@@ -91,3 +90,38 @@ def sales_quarter_change(fact: DataFrame) -> DataFrame:
         F.when(F.col("prior_sales") != 0,
                change.cast("double") / F.col("prior_sales").cast("double")).alias("change_ratio"),
     )
+
+
+def latest_quarter_review(fact: DataFrame) -> DataFrame:
+    """The latest quarter beside the quarter before and the same quarter a year ago.
+
+    The latest quarter may be unfinished, so both are also summed over as many days as it has.
+    One row for the total and one for each category, channel and customer type, with its share
+    of the total's change.  The three quarters are summed once per mix of the dimensions.
+    """
+    latest = F.lit(fact.agg(F.max("cleaned_date")).first()[0]).cast("date")
+    start = F.trunc(latest, "quarter")
+    prior, year_ago = F.add_months(start, -3), F.add_months(start, -12)
+    days = F.datediff(latest, start) + 1
+
+    def sold(quarter: Column, same_days: bool = False) -> Column:
+        within = F.col("order_quarter") == quarter
+        if same_days:
+            within &= F.datediff("cleaned_date", quarter) < days
+        return F.coalesce(F.sum(F.when(within, F.col("sales"))), F.lit(0)).cast("decimal(28,2)")
+
+    measures = {"latest_sales": sold(start), "prior_sales": sold(prior), "prior_same_days": sold(prior, True),
+                "year_ago_same_days": sold(year_ago, True)}
+    dimensions = DIMENSIONS[1:]
+    chosen = fact.where(F.col("order_quarter").isin(start, prior, year_ago))
+    mixes = chosen.groupBy(*dimensions).agg(*[m.alias(name) for name, m in measures.items()])
+    views = F.array(*[F.struct(F.lit(name).alias("dimension"), value.alias("value")) for name, value in (
+        ("total", F.lit(None).cast("string")), *((d, F.col(d)) for d in dimensions))])
+    sums = mixes.select(F.inline(views), *measures).groupBy("dimension", "value").agg(
+        *[F.sum(m).cast("decimal(28,2)").alias(m) for m in measures])
+    changed = sums.withColumn("change", F.col("latest_sales") - F.col("prior_same_days"))
+    # a row for each value of a dimension, so one window can hold them
+    total = F.max(F.when(F.col("dimension") == "total", F.col("change"))).over(Window.partitionBy(F.lit(0)))
+    return changed.withColumn("_total", total.cast("double")).select(
+        "dimension", "value", *measures, "change",
+        F.when(F.col("_total") != 0, F.col("change").cast("double") / F.col("_total")).alias("share_of_change"))

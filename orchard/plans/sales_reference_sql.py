@@ -62,3 +62,28 @@ FROM q a LEFT JOIN q b
  AND a.category = b.category
  AND b.order_quarter = CAST(a.order_quarter - INTERVAL 3 MONTH AS DATE)
 """
+
+LATEST_QUARTER_REVIEW_SQL = SALES_FACT_CTE + """
+, q AS (
+  SELECT date_trunc('quarter', max(cleaned_date)) AS q0, max(cleaned_date) AS last_date FROM fact
+), spans AS (
+  SELECT q0, CAST(q0 - INTERVAL 3 MONTH AS DATE) AS q1, CAST(q0 - INTERVAL 12 MONTH AS DATE) AS q4,
+    date_diff('day', q0, last_date) + 1 AS n FROM q
+), amounts AS (
+  SELECT category, channel_description, customer_type,
+    CASE WHEN order_quarter = q0 THEN coalesce(sales, 0) ELSE 0 END AS a,
+    CASE WHEN order_quarter = q1 THEN coalesce(sales, 0) ELSE 0 END AS b,
+    CASE WHEN order_quarter = q1 AND cleaned_date < q1 + CAST(n AS INTEGER) THEN coalesce(sales, 0) ELSE 0 END AS c,
+    CASE WHEN order_quarter = q4 AND cleaned_date < q4 + CAST(n AS INTEGER) THEN coalesce(sales, 0) ELSE 0 END AS d
+  FROM fact, spans WHERE order_quarter IN (q0, q1, q4)
+), views AS (
+  SELECT 'total' AS dimension, CAST(NULL AS VARCHAR) AS value, a, b, c, d FROM amounts
+  UNION ALL SELECT 'category', category, a, b, c, d FROM amounts
+  UNION ALL SELECT 'channel_description', channel_description, a, b, c, d FROM amounts
+  UNION ALL SELECT 'customer_type', customer_type, a, b, c, d FROM amounts
+)
+SELECT dimension, value, sum(a) AS latest_sales, sum(b) AS prior_sales, sum(c) AS prior_same_days,
+  sum(d) AS year_ago_same_days, sum(a) - sum(c) AS change,
+  CAST(sum(a) - sum(c) AS DOUBLE) / nullif((SELECT CAST(sum(a) - sum(c) AS DOUBLE) FROM amounts), 0) AS share_of_change
+FROM views GROUP BY 1, 2
+"""

@@ -130,6 +130,16 @@ def rejected_cases(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("reason") != "").select(*CASE_COLUMNS, "reason")
 
 
+def staged_cases(raw: DataFrame) -> DataFrame:
+    """The distinct rows of the raw export with their parsed values and reject ``reason``."""
+    # Parse first, then drop repeated rows by their original text: parsing is a
+    # function of the row, so this equals parsing the distinct rows, and the
+    # parse runs in the scan stage's projection rather than inside the
+    # aggregate's result expressions (which would compile into one oversized,
+    # never-JIT-compiled method).
+    return parse_cases(raw.select(*CASE_COLUMNS)).dropDuplicates(CASE_COLUMNS)
+
+
 def clean_cases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Type the raw export: (accepted cases, rejected rows with their reason).
 
@@ -137,12 +147,7 @@ def clean_cases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     the distinct input rows.  Blank text is NULL; other text that does not parse
     sends the row to the rejects with every failing column named.
     """
-    # Parse first, then drop repeated rows by their original text: parsing is a
-    # function of the row, so this equals parsing the distinct rows, and the
-    # parse runs in the scan stage's projection rather than inside the
-    # aggregate's result expressions (which would compile into one oversized,
-    # never-JIT-compiled method).
-    staged = parse_cases(raw.select(*CASE_COLUMNS)).dropDuplicates(CASE_COLUMNS)
+    staged = staged_cases(raw)
     return accepted_cases(staged), rejected_cases(staged)
 
 
