@@ -1,17 +1,15 @@
 """Near-duplicate documents by SimHash fingerprints within a few bits of each other.
 
-A fingerprint sums up the hashed word shingles of a whole text in 64 bits.  All distinct
+A fingerprint sums up the hashed word shingles of a whole text in 64 bits.  Distinct
 fingerprints are compared exactly, tile against tile, with numpy exclusive-or and bit
-counts.  A tile holds fingerprints with equal population counts in three parts of the
-word.  Two fingerprints whose population counts differ by more than the radius, added
-up over the parts, differ in more bits than the radius, so such tile pairs are skipped
-without losing a link.
+counts.  Tiles whose population counts differ by more than the radius are skipped, since
+their fingerprints differ in more bits than that.  Only fingerprints that agree in one of
+``radius + 1`` bands of bits meet at all, which loses no link either.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +20,6 @@ from pyspark.sql import functions as F
 from orchard.llm.graphs import connected_components, star_edges
 from orchard.session import materialize
 
-#: widths in bits of the parts of a fingerprint whose population counts name its tile
-PARTS = (22, 21, 21)
 #: shingles whose bits are counted at a time, so long texts need no more memory
 BLOCK = 1 << 16
 
@@ -64,18 +60,27 @@ def fingerprints(docs: DataFrame, words: int, id_col: str = "doc_id", text_col:
 
 
 def _compare(radius: int):
-    """Links between the fingerprints of two tiles, as stars."""
+    """Links between the fingerprints of two parts of a group, as stars.
+
+    Both parts are in order of their population counts.  A tile of the left part skips all of
+    the right part whose counts differ by more than the radius, for such pairs cannot link.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for one, other in zip(batch.column(0), batch.column(1)):
-                left, right = (x.values.to_numpy().view(np.uint64) for x in (one, other))
-                both = np.concatenate((left, right)).view(np.int64)
+            for low, high, members in zip(*(batch.column(c) for c in range(3))):
+                part, both = (members.values.field(f).to_numpy() for f in ("part", "fingerprint"))
+                counts = np.bitwise_count(both.view(np.uint64)).astype(np.int64)
+                order = np.argsort(counts, kind="stable")
+                part, both, counts = part[order], both[order], counts[order]
+                left, right = (np.flatnonzero(part == side.as_py()) for side in (low, high))
                 for at in range(0, len(left), 256):
-                    i, j = np.nonzero(np.bitwise_count(left[at : at + 256, None] ^ right) <= radius)
+                    tile = left[at : at + 256]
+                    near = right[slice(*np.searchsorted(counts[right], (counts[tile[0]] - radius, counts[tile[-1]] + radius + 1)))]
+                    i, j = np.nonzero(np.bitwise_count((both[tile, None] ^ both[near]).view(np.uint64)) <= radius)
                     if len(i):
-                        tied, centre = star_edges(i + at, j + len(left), len(both))
+                        tied, centre = star_edges(tile[i], near[j], len(both))
                         out[0].append(both[tied])
                         out[1].append(both[centre])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in out], ["a", "b"])
@@ -86,34 +91,29 @@ def _compare(radius: int):
 def fingerprint_links(distinct: DataFrame, radius: int, tile_rows: int = 4096) -> DataFrame:
     """Edges ``a``, ``b`` that connect all fingerprints within ``radius`` bits of each other.
 
-    ``distinct`` has each fingerprint once.  Dense groups give a few edges for each
-    fingerprint and not all pairs.  Tiles of more than ``tile_rows`` fingerprints are
-    split, so no task holds an unbounded group.
+    ``distinct`` has each fingerprint once.  The 64 bits are cut into ``radius + 1`` bands; two
+    fingerprints that differ in at most ``radius`` bits agree in one of them, so only those with
+    an equal band are compared.  Dense groups give a few edges for each fingerprint and not all
+    pairs.  Groups of more than ``tile_rows`` fingerprints are split, so no task holds an
+    unbounded group.
     """
-    shifts = (0, PARTS[0], PARTS[0] + PARTS[1])
-    tile = F.array(*(
-        F.bit_count(F.shiftrightunsigned("fingerprint", s).bitwiseAND((1 << w) - 1)).cast("int")
-        for s, w in zip(shifts, PARTS)
+    cuts = [64 * i // (radius + 1) for i in range(radius + 2)]
+    bands = F.array(*(
+        F.struct(F.lit(i).alias("band"), F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - end), 64 - end + start).alias("bits"))
+        for i, (start, end) in enumerate(zip(cuts, cuts[1:]))
     ))
-    cells = distinct.select("fingerprint", tile.alias("tile"))
-    # one row for each combination of three population counts: 23 * 22 * 22 = 11,132 at most
-    sizes = cells.groupBy("tile").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("slices"))
-    tiles = materialize(
-        cells.join(F.broadcast(sizes), "tile")
-        .groupBy("tile", F.pmod(F.xxhash64("fingerprint"), "slices").cast("int").alias("slice"))
-        .agg(F.collect_list("fingerprint").alias("members"))
+    cells = distinct.select("fingerprint", F.inline(bands))
+    crowded = cells.groupBy("band", "bits").agg(F.count("*").alias("size")).where("size > 1").select(
+        "band", "bits", F.ceil(F.col("size") / tile_rows).cast("int").alias("parts")
     )
-    steps = [s for s in product(range(-radius, radius + 1), repeat=3) if sum(map(abs, s)) <= radius and s >= (0, 0, 0)]
-    step = F.explode(F.array(*(F.array(*map(F.lit, s)) for s in steps)))
-    partners = (
-        tiles.select(F.col("tile").alias("from"), F.col("slice").alias("of"), F.col("members").alias("left"), step.alias("step"))
-        .withColumn("tile", F.zip_with("from", "step", lambda x, y: x + y))
-        .join(F.broadcast(sizes), "tile")
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .where((F.col("from") != F.col("tile")) | (F.col("of") <= F.col("slice")))
+    part = F.pmod(F.xxhash64("fingerprint"), "parts").cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    groups = (
+        cells.join(crowded, ["band", "bits"]).withColumn("part", part).select("*", other.alias("other"))
+        .groupBy("band", "bits", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .agg(F.collect_list(F.struct("part", "fingerprint")).alias("members"))
     )
-    pairs = partners.join(tiles, ["tile", "slice"]).select("left", F.col("members").alias("right"))
-    return pairs.mapInArrow(_compare(radius), "a long, b long")
+    return groups.select("low", "high", "members").mapInArrow(_compare(radius), "a long, b long")
 
 
 def near_duplicates(
