@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from orchard.llm.ordering import saved
 from orchard.session import materialize
 
 BLOCKS = 256
@@ -34,7 +35,10 @@ def count_tokens(text: Column) -> Column:
 
 
 def _dealt(doc_id: Column, text: Column) -> Column:
-    """A hash that places a document in its source; its high bits order documents within a block."""
+    """A hash that places a document in its source; its high bits order documents within a block.
+
+    Rows with equal ids and texts hash alike, so they stay or go together.
+    """
     return F.xxhash64(doc_id, text)
 
 
@@ -145,9 +149,9 @@ def plan_mix(
         slices.select("of", "last_visit", F.when(fits, F.col("top")).alias("top")).union(in_cut)
         .groupBy("of", "last_visit").agg(F.max("top").alias("last_hash"))
     )
-    return shares.join(last, F.col("source").eqNullSafe(F.col("of")), "left").select(
-        "source", "documents", "tokens", "weight", "quota", "passes", "last_visit", "last_hash"
-    )
+    plan = shares.join(last, F.col("source").eqNullSafe(F.col("of")), "left")
+    # a written table has a known size, so documents need not be shuffled to meet a small plan
+    return saved(plan.select("source", "documents", "tokens", "weight", "quota", "passes", "last_visit", "last_hash"), "mixing")
 
 
 def mix(

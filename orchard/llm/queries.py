@@ -49,7 +49,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of an evened-out mix as large as the corpus, with their places in it."""
-    docs = _table(spark, data_dir, "documents")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
     plan = mixing.plan_mix(docs)
     narrow = mixing.mix(docs, plan)
     return narrow.select("row.doc_id", "row.source", "pass", "block", "position")
