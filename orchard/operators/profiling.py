@@ -110,13 +110,21 @@ def _moments(df: DataFrame, cols: list[str]) -> DataFrame:
 DESCRIBE_COLUMNS = ["column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 
 
+def _nothing_to_describe(df: DataFrame) -> DataFrame:
+    types = {"column_name": "string", "count": "bigint"}
+    return df.sparkSession.createDataFrame([], ", ".join(f"{c} {types.get(c, 'double')}" for c in DESCRIBE_COLUMNS))
+
+
 def describe_profile(df: DataFrame) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles and max per numeric column.
 
     Quartiles come from the distributed exact-quantile operator over a long
-    (column_name, value) view, so no column is ever sorted inside a single task.
+    (column_name, value) view, so no column is ever sorted inside a single task.  A table
+    without numeric columns gives no rows.
     """
     cols = numeric_columns(df)
+    if not cols:
+        return _nothing_to_describe(df)
     moments = _moments(df, cols)
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), _as_double(c).alias("value")) for c in cols
@@ -128,6 +136,8 @@ def describe_profile(df: DataFrame) -> DataFrame:
 def approx_describe_profile(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     """describe_profile with quartiles from `percentile_approx` (rank error ≈ 1/accuracy)."""
     cols = numeric_columns(df)
+    if not cols:
+        return _nothing_to_describe(df)
     aggs = []
     for i, c in enumerate(cols):
         v = _as_double(c)

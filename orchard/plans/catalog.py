@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from orchard.functions.html_select import Field, Records, Select
 from orchard.functions.statistics import pearson
-from orchard.operators.quantiles import join_group, ranked_histogram
+from orchard.operators.quantiles import PARTS_PER_GROUP, join_group, ranked_histogram
 from orchard.session import materialize
 from orchard.sources.files import export_table, read_csv
 from orchard.operators.pages import (good_fetches, read_fetches, site_of, strip_text, usable_fields,
@@ -258,18 +258,21 @@ def with_ranks(details: DataFrame) -> DataFrame:
     """Add the rank within the category text (``genre_rank``) and over all rows (``overall_rank``).
 
     Both ranks come from one per-(scope, vote value) histogram ranked in sketch
-    ranges (see ``_scope_ranks``) and are joined back on the vote value; NULL
-    votes get NULL ranks.
+    ranges (see ``_scope_ranks``) and are joined back on the vote value; NULL votes get
+    NULL ranks.  Rows are dealt over parts, each with a copy of the ranks, so a vote count
+    that very many books share does not gather in one task.
     """
-    ranks = _scope_ranks(details, "votes", ["category"])
-    ranks = ranks.withColumnRenamed("votes", "_votes")
+    ranks = _scope_ranks(details, "votes", ["category"]).withColumnRenamed("votes", "_votes").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS_PER_GROUP - 1))))
     genre = ranks.where(F.col("_scope") != _ALL_ROWS).withColumnRenamed("rank", "genre_rank")
     overall = (ranks.where(F.col("_scope") == _ALL_ROWS).drop("_scope")
                .withColumnRenamed("rank", "overall_rank"))
+    dealt = F.xxhash64("book_id", "category_url")
     # vote counts are never negative: rows without one are dealt over many keys that match nothing
-    votes = F.coalesce("votes", -1 - F.pmod(F.xxhash64("book_id", "category_url"), F.lit(4096)))
-    keyed = details.withColumns({"_scope": F.to_json(F.struct("category")), "_votes": votes})
-    return (keyed.join(genre, ["_scope", "_votes"], "left").join(overall, "_votes", "left")
+    votes = F.coalesce("votes", -1 - F.pmod(dealt, F.lit(4096)))
+    keyed = details.withColumns({"_scope": F.to_json(F.struct("category")), "_votes": votes,
+                                 "_part": F.pmod(dealt, F.lit(PARTS_PER_GROUP)).cast("int")})
+    return (keyed.join(genre, ["_scope", "_votes", "_part"], "left").join(overall, ["_votes", "_part"], "left")
             .select(*details.columns, "genre_rank", "overall_rank"))
 
 

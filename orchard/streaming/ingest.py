@@ -13,8 +13,9 @@ never loses or repeats rows however the job is stopped and restarted.
 * :func:`start_daily_order_counts` keeps per-date order counts current: orders
   re-delivered in later files are dropped by state keyed on ``order_id``, a
   streaming aggregation without watermark holds one running count per date, and
-  each batch writes only the dates it changed.  Every ``FULL_EVERY``-th batch
-  writes all dates, so readers never look further back than that.
+  each batch writes only the dates it changed.  After every
+  ``FULL_EVERY``-th batch a table of all dates is saved beside them; readers take the last
+  such table and the batches after it.
 
 Both jobs must remember every id: a copy can arrive however late, so no watermark
 could forget ids without counting some rows twice.  Use the RocksDB state store
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +38,7 @@ from orchard.sources.tables import schema_of
 CASES_TABLE = "cases"
 CASE_REJECTS = "rejects"
 ORDER_COUNTS = "order_counts"
+WHOLE_COUNTS = "order_counts_whole"
 FULL_EVERY = 50
 
 
@@ -109,24 +112,40 @@ def start_daily_order_counts(spark: SparkSession, landing: str, out_dir: str, ch
               .groupBy("order_date").agg(F.count(F.lit(1)).alias("order_count")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/{ORDER_COUNTS}/batch_id={batch_id}")
         if batch_id and batch_id % FULL_EVERY == 0:
-            changed = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            whole = _latest(_count_rows(batch.sparkSession, out_dir, batch_id))
             # one row per date; a single file appears whole or not at all
-            batch = _latest(_count_rows(batch.sparkSession, out_dir, batch_id).unionByName(changed)).coalesce(1)
-        batch.write.mode("overwrite").parquet(f"{out_dir}/{ORDER_COUNTS}/batch_id={batch_id}")
+            whole.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/{WHOLE_COUNTS}/batch_id={batch_id}")
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).queryName(f"order_counts:{out_dir}"))
     return _trigger(writer, available_now, interval).start()
 
 
-def _count_rows(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
-    """What batches wrote since the last full one, that one included; only batches ``before`` a given one."""
-    rows = spark.read.schema("order_date date, order_count bigint, batch_id bigint").parquet(
-        f"{out_dir}/{ORDER_COUNTS}")
-    ids = [int(i) for i in re.findall(r"/batch_id=(\d+)/", "\n".join(rows.inputFiles()))]
-    last = max((i for i in ids if before is None or i < before), default=0)
-    return rows.where(F.col("batch_id").between(last - last % FULL_EVERY, last))
+def _batches(spark: SparkSession, path: str) -> tuple[DataFrame, list[int]]:
+    """Rows and ids of the batches written below a folder; none if it is not there."""
+    schema = "order_date date, order_count bigint, batch_id bigint"
+    try:
+        rows = spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], schema)
+    return rows, [int(i) for i in re.findall(r"/batch_id=(\d+)/", "\n".join(rows.inputFiles()))]
+
+
+def _count_rows(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
+    """The last table of all dates, if there is one, and what batches wrote after it.
+
+    With ``upto``, the state after that batch, whose own table of all dates is not read.
+    """
+    whole, kept = _batches(spark, f"{out_dir}/{WHOLE_COUNTS}")
+    changed, _ = _batches(spark, f"{out_dir}/{ORDER_COUNTS}")
+    last = max((i for i in kept if upto is None or i < upto), default=-1)
+    later = F.col("batch_id") > last
+    return whole.where(F.col("batch_id") == last).unionByName(
+        changed.where(later if upto is None else later & (F.col("batch_id") <= upto)))
 
 
 def _latest(rows: DataFrame) -> DataFrame:

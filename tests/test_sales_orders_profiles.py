@@ -72,3 +72,9 @@ def test_approx_profiles_within_bounds(spark, data_root):
         assert q in prices
         ranks = [i for i, v in enumerate(prices) if v == q]
         assert min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_tables_without_numbers_have_nothing_to_describe(spark, sf0001):
+    for job in (jobs.describe_profile, jobs.approx_describe_profile):
+        empty = job(spark, sf0001, table="shop_customers")
+        assert empty.columns == job(spark, sf0001).columns and empty.count() == 0

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orchard import jobs
+from orchard.plans.orders import daily_order_volume
 from orchard.sources.tables import read_table
 from orchard.streaming import ingest
 
@@ -82,6 +83,19 @@ def test_daily_order_counts_match_batch(spark, sf0001, monkeypatch, full_every):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_order_counts_without_a_whole_table_are_read_from_the_first_batch(spark, sf0001, monkeypatch):
+    """A stream that saved no table of all dates at its earlier batches loses no dates later."""
+    landing, out, checkpoint = _runs(spark)
+    rows = read_table(spark, sf0001, "shop_orders")
+    for part, every in ((0, 1000), (1, 1000), (2, 2)):
+        monkeypatch.setattr(ingest, "FULL_EVERY", every)
+        _land(rows, landing, "order_id", part)
+        ingest.start_daily_order_counts(spark, landing, out, checkpoint, max_files_per_batch=1).awaitTermination()
+        want = daily_order_volume(spark.read.parquet(landing))
+        got = ingest.read_daily_order_counts(spark, out)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_case_ingest_replays_a_batch_that_failed_halfway(spark, sf0001, monkeypatch):
     from orchard.plans import schedule
 
