@@ -2,6 +2,10 @@
 
 Documents of poor quality go, then exact copies, then near copies; the rest is mixed to even
 out its sources and encoded.  Each step reads what the one before wrote.
+
+Null texts count as empty: they are scored like any text, and one empty text at most outlives the
+removal of copies.  Rows without an id take part; repeated rows are copies.  A null source is a
+source of its own.  An empty table stays empty.
 """
 
 from __future__ import annotations
