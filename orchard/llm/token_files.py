@@ -90,13 +90,27 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
-def _map(uri: str, kind: str) -> np.ndarray:
-    """A binary file as an array: mapped into memory where the disk allows it."""
+class _Ranges:
+    """A remote binary file that is sliced like an array; each slice reads its own bytes only."""
+
+    def __init__(self, file, kind: str):
+        self.file, self.kind = file, np.dtype(kind)
+
+    def __len__(self) -> int:
+        return self.file.size() // self.kind.itemsize
+
+    def __getitem__(self, part: slice) -> np.ndarray:
+        first, last, _ = part.indices(len(self))
+        size = self.kind.itemsize
+        return np.frombuffer(self.file.read_at(max(0, last - first) * size, first * size), self.kind)
+
+
+def _map(uri: str, kind: str) -> np.ndarray | _Ranges:
+    """A binary file as an array: mapped into memory where the disk allows it, else read by ranges."""
     system, path = _open(uri)
     if isinstance(system, fs.LocalFileSystem):
         return np.memmap(path, kind, "r")
-    with system.open_input_file(path) as file:
-        return np.frombuffer(file.read(), kind)
+    return _Ranges(system.open_input_file(path), kind)
 
 
 def _put(uri: str, values: np.ndarray) -> None:
@@ -150,7 +164,7 @@ def write_tokens(
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                sizes = _map(f"{row['name']}.sizes", "<u8")
+                sizes = _map(f"{row['name']}.sizes", "<u8")[:]
                 _put(f"{row['name']}.offsets", np.concatenate(([0], sizes.cumsum())).astype("<u8") + np.uint64(row["base"]))
             yield batch
 
@@ -173,10 +187,11 @@ def read_tokens(manifest: DataFrame) -> DataFrame:
                 for at in range(0, len(docs), 2048):
                     starts = offsets[at : at + 2049].astype(np.int64)
                     own = docs[at : at + 2048]
-                    inside = starts - row["base"]
+                    here = ids[starts[0] - row["base"] : starts[-1] - row["base"]]
+                    inside = starts - starts[0]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(own, mask=own == NO_ID), pa.array(starts[: len(own)]),
-                         pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(inside, inside[1:])], pa.binary())],
+                         pa.array([here[a:b].astype("<u4").tobytes() for a, b in zip(inside, inside[1:])], pa.binary())],
                         ["doc_id", "start", "ids"],
                     )
 

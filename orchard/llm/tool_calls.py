@@ -106,7 +106,8 @@ def link(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     ``calls`` has ``conv_id, turn, call_id, name, arguments`` (JSON text), ``results`` has
     ``conv_id, turn, call_id, content`` and ``tools`` has ``name, schema`` (JSON text).  Of calls
     or results that share an id within a conversation, the earliest is linked; the later ones
-    and rows without conversation or call id are returned by themselves.
+    and rows without conversation or call id are returned by themselves.  Other columns are ignored,
+    and empty tables are allowed.
 
     Returns ``conv_id``, ``level``, ``turn``, ``call_id``, ``status`` (``ok``, ``invalid``,
     ``no_result``, ``circular``, ``no_call``, ``repeated_id`` or ``no_id``), ``errors`` and ``record``, the

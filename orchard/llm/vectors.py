@@ -131,8 +131,8 @@ def near_vectors(
     Equal vectors are compared once, however many copies there are.  Returns one row per
     input row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest id in reach) and ``kept`` (the row with that id).  Vectors that are null, empty,
-    zero or hold null or non-finite components link with nothing; vectors of different
-    lengths do not link.  ``parts`` sets the bucket count, (2 * dimensions) ** parts for each
+    zero or hold null or non-finite components link with nothing, nor do rows without an id;
+    vectors of different lengths do not link.  ``parts`` sets the bucket count, (2 * dimensions) ** parts for each
     table; raise it with the number of vectors.  A pair within ``least`` can be missed only if
     it meets in none of the ``tables``.
     """
