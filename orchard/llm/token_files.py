@@ -45,6 +45,16 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _joined(words: pa.StringArray, count: int) -> list[str]:
+    """The words in strings of ``count`` each, cut from the array's own bytes, where they follow each other."""
+    if not len(words):
+        return []
+    _, ends, data = words.buffers()
+    ends = np.frombuffer(ends, np.int32)[words.offset : words.offset + len(words) + 1]
+    cuts = [*ends[:-1:count].tolist(), int(ends[-1])]
+    return [str(memoryview(data)[a:b], "utf-8") for a, b in zip(cuts, cuts[1:])]
+
+
 def _encode_words(tokenizer: Tokenizer, words: pa.StringArray) -> tuple[pa.ListArray, np.ndarray]:
     """Lists of token ids, and for each word which of them is its own.
 
@@ -52,8 +62,7 @@ def _encode_words(tokenizer: Tokenizer, words: pa.StringArray) -> tuple[pa.ListA
     one by one; there, each token that opens with a blank (``Ġ`` in such vocabularies) opens a word.
     """
     joins = pc.match_substring_regex(words, JOINS)
-    joined, single = words.filter(joins).to_pylist(), words.filter(pc.invert(joins)).to_pylist()
-    lines = ["".join(joined[at : at + 512]) for at in range(0, len(joined), 512)]
+    lines, single = _joined(words.filter(joins), 512), words.filter(pc.invert(joins)).to_pylist()
     vocabulary = tokenizer.get_vocab()
     opens = np.zeros(max(vocabulary.values()) + 1, bool)
     opens[[i for token, i in vocabulary.items() if token[0] == "Ġ"]] = True
