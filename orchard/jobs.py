@@ -37,17 +37,18 @@ def _report_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _save_cases(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """Parse the export once into ``folder/staged``, and split that into ``cases`` and ``rejects``."""
-    staged = _saved(schedule.staged_cases(read_table(spark, data_dir, "surgical_cases")), folder, "staged")
+    """Write the typed ``cases`` and the ``rejects``; the export is parsed once, into a folder of its own."""
+    raw = read_table(spark, data_dir, "surgical_cases")
+    staged = _saved(schedule.staged_cases(raw), new_folder(spark, "staged_cases"), "rows")
     export_table(schedule.rejected_cases(staged), f"{folder}/rejects")
     return _saved(schedule.accepted_cases(staged), folder, "cases")
 
 
-def _save_enriched(cases: DataFrame, folder: str) -> DataFrame:
-    """Write the enriched cases to ``folder/enriched``, in a folder for each month."""
+def _save_enriched(cases: DataFrame, folder: str, table: str) -> DataFrame:
+    """Write the enriched cases to ``folder/table``, in a folder for each month."""
     enriched = schedule.enrich_cases(cases)
     by_month = enriched.withColumn("encounter_month", F.date_format("encounter_date", "yyyy-MM"))
-    return _saved(by_month, folder, "enriched", ("encounter_month",)).select(enriched.columns)
+    return _saved(by_month, folder, table, ("encounter_month",)).select(enriched.columns)
 
 
 def cases_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,8 +63,8 @@ def cases_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cases_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the ``enriched`` cases under ``out_dir``, in a folder for each month, and return them."""
-    return _save_enriched(_cases(spark, data_dir), out_dir or new_folder(spark, "cases_enrich"))
+    """Write the enriched ``cases`` under ``out_dir``, in a folder for each month, and return them."""
+    return _save_enriched(_cases(spark, data_dir), out_dir or new_folder(spark, "cases_enrich"), "cases")
 
 
 REPORT_CSV_SCHEMA = ("cpt_code bigint, cpt_description string, service string, booked_time_min bigint, "
@@ -77,7 +78,7 @@ def schedule_report_job(spark: SparkSession, data_dir: str, out_dir: str | None
     ``out_dir`` (default: a new folder for each run) and returns the report as read back.
     """
     folder = out_dir or new_folder(spark, "schedule_report")
-    enriched = _save_enriched(_save_cases(spark, data_dir, folder), folder)
+    enriched = _save_enriched(_save_cases(spark, data_dir, folder), folder, "enriched")
     path = export_table(schedule.booked_vs_actual_by_code(enriched), f"{folder}/report", "csv")
     return read_csv(spark, path, REPORT_CSV_SCHEMA, multiline=True)
 
