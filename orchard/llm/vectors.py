@@ -9,6 +9,7 @@ border.  Vectors that meet are compared exactly by cosine in double precision.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import product
 
@@ -32,10 +33,20 @@ def hadamard(rows: np.ndarray) -> np.ndarray:
     return rows
 
 
+def corner_count(width: int) -> int:
+    """Corners of the cross-polytope that vectors of this width are turned in: two for each padded coordinate."""
+    return 2 << max(1, (width - 1).bit_length())
+
+
+def hash_parts(width: int, rows: int, bucket_rows: int) -> int:
+    """Parts that leave about ``bucket_rows`` evenly spread vectors to a bucket: two to four, as each doubles the filings."""
+    return min(4, max(2, math.ceil(math.log(max(rows, 1) / bucket_rows, corner_count(width)))))
+
+
 def buckets(rows: np.ndarray, tables: int, parts: int, seed: int = 7) -> np.ndarray:
     """The buckets of each vector: for each table, every mix of its two best corners in each part."""
     count, width = rows.shape
-    full = 1 << max(1, (width - 1).bit_length())
+    full = corner_count(width) // 2
     padded = np.zeros((count, full))
     padded[:, :width] = rows
     draw = np.random.default_rng(seed)
@@ -56,29 +67,49 @@ def buckets(rows: np.ndarray, tables: int, parts: int, seed: int = 7) -> np.ndar
     return np.stack(out, axis=1)
 
 
-def _file(tables: int, parts: int):
-    """Buckets of arrays of numbers; arrays of other lengths than their neighbours are filed apart."""
+def _file(tables: int, rows: int, bucket_rows: int):
+    """Buckets of arrays of numbers; the number of parts follows from their length and the number of rows."""
 
     def run(vectors: pa.Array) -> pa.Array:
         sizes = np.diff(vectors.offsets.to_numpy())
         flat, starts = vectors.values.to_numpy(zero_copy_only=False).astype(float), vectors.offsets.to_numpy()[:-1]
-        out = np.zeros((len(vectors), tables * 2**parts), np.int64)
-        for size in np.unique(sizes):
+        parts = {size: hash_parts(int(size), rows, bucket_rows) for size in np.unique(sizes)}
+        offsets = np.concatenate(([0], np.cumsum([tables * 2 ** parts[size] for size in sizes]))).astype(np.int32)
+        out = np.zeros(offsets[-1], np.int64)
+        for size in parts:
             at = np.flatnonzero(sizes == size)
-            rows = flat[starts[at][:, None] + np.arange(size)]
-            out[at] = buckets(rows / np.abs(rows).max(axis=1, keepdims=True), tables, parts)
-        return pa.FixedSizeListArray.from_arrays(pa.array(out.ravel()), out.shape[1]).cast(pa.list_(pa.int64()))
+            given = flat[starts[at][:, None] + np.arange(size)]
+            codes = buckets(given / np.abs(given).max(axis=1, keepdims=True), tables, parts[size])
+            out[offsets[at][:, None] + np.arange(codes.shape[1])] = codes
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(out))
 
     return F.arrow_udf(run, "array<long>")
 
 
+def _ends(codes: Column, tables: int) -> Column:
+    """The first and last bucket of each table: between them they name both corners of every part."""
+    each = (F.size(codes) / tables).cast("int")
+    return F.filter(codes, lambda _, i: (i % each == 0) | (i % each == each - 1))
+
+
+def _met_first(a: np.ndarray, b: np.ndarray, bucket: np.ndarray, table: int) -> np.ndarray:
+    """Whether each pair is the given bucket's to report: that of its first shared table and lowest shared corners.
+
+    ``a`` and ``b`` hold corners by pair, table, choice and part; ``bucket`` holds one corner for each part.
+    """
+    both = (a[:, :, :, None] == b[:, :, None]).any(axis=3)
+    lowest = np.where(both, a, np.iinfo(a.dtype).max).min(axis=2)
+    first = both.any(axis=2).all(axis=2).argmax(axis=1)
+    return (first == table) & (lowest[:, table] == bucket).all(axis=1)
+
+
 def _usable(vector: Column) -> Column:
     """Neither null nor empty nor zero, and all components are finite numbers."""
     finite = F.forall(vector, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _compare(least: float):
+def _compare(least: float, rows_in_all: int, bucket_rows: int):
     """Links found first in the given bucket: copies linked to each vector, and stars."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,10 +119,13 @@ def _compare(least: float):
                 bucket, low, high = (batch.column(c)[k].as_py() for c in range(3))
                 group = batch.column(3)[k].values
                 node, copies, part = (group.field(f).to_numpy() for f in ("node", "copies", "part"))
-                codes = group.field("codes").flatten().to_numpy().reshape(len(node), -1)
+                ends = group.field("ends").flatten().to_numpy().reshape(len(node), -1, 2)
                 rows = group.field("vector").flatten().to_numpy().astype(float).reshape(len(node), -1)
                 rows /= np.abs(rows).max(axis=1, keepdims=True)
                 rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+                corners, parts = corner_count(rows.shape[1]), hash_parts(rows.shape[1], rows_in_all, bucket_rows)
+                places = corners ** np.arange(parts)
+                own_corners = (ends[..., None] // places % corners).astype(np.int32)
                 left = np.flatnonzero(part == low)
                 right = np.flatnonzero(part == high)
                 links = np.zeros(len(node), np.int64)
@@ -102,9 +136,8 @@ def _compare(least: float):
                     i, j = (x[i < j] for x in (i, j)) if low == high else (i, j)
                     fresh = np.zeros(len(i), bool)
                     for s in range(0, len(i), 20_000):
-                        a, b = codes[i[s : s + 20_000]], codes[j[s : s + 20_000]]
-                        shared = (a[:, :, None] == b[:, None, :]).any(axis=2)
-                        fresh[s : s + 20_000] = np.where(shared, a, np.iinfo(np.int64).max).min(axis=1) == bucket
+                        a, b = (own_corners[x[s : s + 20_000]] for x in (i, j))
+                        fresh[s : s + 20_000] = _met_first(a, b, bucket // places % corners, bucket // corners**parts)
                     i, j = i[fresh], j[fresh]
                     if len(i):
                         np.add.at(links, i, copies[j])
@@ -123,7 +156,7 @@ def _compare(least: float):
 
 
 def near_vectors(
-    vectors: DataFrame, least: float = 0.95, tables: int = 6, parts: int = 2, tile_rows: int = 2048,
+    vectors: DataFrame, least: float = 0.95, tables: int = 6, bucket_rows: int = 512, tile_rows: int = 2048,
     id_col: str = "vec_id", vector_col: str = "embedding",
 ) -> DataFrame:
     """Link vectors whose cosine is at least ``least`` and group what the links connect.
@@ -132,17 +165,24 @@ def near_vectors(
     input row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest id in reach) and ``kept`` (the row with that id).  Vectors that are null, empty,
     zero or hold null or non-finite components link with nothing, nor do rows without an id;
-    vectors of different lengths do not link.  ``parts`` sets the bucket count, (2 * dimensions) ** parts for each
-    table; raise it with the number of vectors.  A pair within ``least`` can be missed only if
-    it meets in none of the ``tables``.
+    vectors of different lengths do not link.
+
+    Hashes get more parts as the table grows, so that a bucket keeps about ``bucket_rows``
+    evenly spread vectors.  A pair within ``least`` can be missed only if it meets in none of
+    the ``tables``: of random pairs at a cosine of exactly 0.95, six tables miss at most 0.1%
+    with two parts, 0.6% with three and 2% with four, in 64 to 768 dimensions.
     """
     given = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("vector"))
     usable = given.where(_usable(F.col("vector")) & F.col("vec_id").isNotNull())
+    rows = vectors.count()
     distinct = materialize(
         usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        .withColumn("codes", _file(tables, parts)(F.col("vector")))
+        .withColumn("codes", _file(tables, rows, bucket_rows)(F.col("vector")))
+    )
+    filed = distinct.select(
+        "node", "copies", "vector", _ends(F.col("codes"), tables).alias("ends"), F.explode("codes").alias("bucket"),
+        F.size("vector").alias("width"),
     )
-    filed = distinct.select("*", F.explode("codes").alias("bucket"), F.size("vector").alias("width"))
     sizes = filed.groupBy("width", "bucket").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("tiles"))
     part = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
@@ -151,11 +191,11 @@ def near_vectors(
         .withColumn("part", part)
         .select("*", other.alias("other"))
         .groupBy("width", "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-        .agg(F.collect_list(F.struct("node", "copies", "part", "codes", "vector")).alias("members"))
+        .agg(F.collect_list(F.struct("node", "copies", "part", "ends", "vector")).alias("members"))
         .where(F.size("members") > 1)
         .select("bucket", "low", "high", "members")
     )
-    found = materialize(meetings.mapInArrow(_compare(least), "a long, b long, links long"))
+    found = materialize(meetings.mapInArrow(_compare(least, rows, bucket_rows), "a long, b long, links long"))
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     components = connected_components(found).withColumnRenamed("node", "of")
     summary = (

@@ -66,8 +66,10 @@ def test_vectors_against_brute_force(spark):
         rows += [(100 + 10 * k + c, (base + 0.12 * c * draw.normal(size=24)).astype("float32").tolist()) for c in range(5)]
     rows += [(900 + i, rows[10][1]) for i in range(30)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").selectExpr("*", "1 as node", "2 as links")
-    for tile_rows in (5, 2048):
-        got = {r.vec_id: r for r in vectors.near_vectors(df, tile_rows=tile_rows).collect()}
+    # buckets meant for less than one row stand in for a large table: its hashes have more parts
+    assert [vectors.hash_parts(24, len(rows), n) for n in (512, 0.01, 0.0001)] == [2, 3, 4]
+    for tile_rows, bucket_rows in ((5, 512), (2048, 512), (2048, 0.01), (5, 0.0001)):
+        got = {r.vec_id: r for r in vectors.near_vectors(df, tile_rows=tile_rows, bucket_rows=bucket_rows).collect()}
         assert len(got) == len(rows)
         usable = {i: np.array(v, float) for i, v in rows if v and None not in v and np.isfinite(v).all() and np.any(v)}
         near = lambda a, b: a != b and len(usable[a]) == len(usable[b]) and usable[a] @ usable[b] / np.linalg.norm(usable[a]) / np.linalg.norm(usable[b]) >= 0.95
