@@ -3,17 +3,18 @@
 Each line and each paragraph of a text is normalised to lower-case words and compared with
 licence templates by the Dice coefficient over sets of word bigrams.  So are runs of words
 anywhere in the text, which finds notices in commented headers and between other sentences.
+A text as a whole is compared with whole licences, which finds licence files.
 A template can only reach the threshold where enough of its bigrams occur, so their number
 prunes the documents first.  Everything runs as DataFrame expressions within a row: nothing is shuffled.
 """
 
 from __future__ import annotations
 
-import math
+import json
 from collections.abc import Callable
 from importlib.resources import files
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,6 +24,12 @@ def templates() -> list[tuple[str, str]]:
     return [tuple(line.split("\t")) for line in lines if line]
 
 
+def whole_texts() -> list[tuple[str, str]]:
+    """Names and full texts of the packaged licences."""
+    found = (f for f in files(__package__).joinpath("license_texts").iterdir() if f.name.endswith(".txt"))
+    return sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in found)
+
+
 def words(text: Column) -> Column:
     """Lower-case words of letters and digits."""
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
@@ -57,7 +64,7 @@ def _places(pairs: Column, wanted: Column) -> Column:
 
 
 def _whole(passage: Column, near: Column, threshold: float) -> Column:
-    """A line or paragraph with its best template; null if none reaches the threshold."""
+    """A passage with its best template; null if none reaches the threshold."""
     def best(tokens: Column) -> Column:
         return _with(bigrams(tokens), lambda pairs: _with(
             F.array_min(F.transform(near, lambda t: F.struct(
@@ -107,47 +114,76 @@ def _quote(text: Column, said: Column) -> Column:
     return F.coalesce(F.regexp_substr(text, pattern), said)
 
 
+def _known(spark: SparkSession, given: list[tuple[str, str]], ratio: float) -> list[Row]:
+    """Templates with their distinct pairs, the fewest of them that a match shares, and the most pairs it spans."""
+    tokens = words(F.col("said"))
+    return (
+        spark.createDataFrame(given, "license string, said string")
+        .select("license", bigrams(tokens).alias("pairs"), F.size(tokens).alias("n")).where("size(pairs) > 0")
+        .select(
+            "license", "pairs", F.ceil(F.size("pairs") * F.lit(ratio)).cast("int").alias("least"),
+            F.floor((F.col("n") - 1) / F.lit(ratio)).cast("int").alias("span"),
+        )
+        .collect()
+    )
+
+
+def _constant(known: list[Row]) -> Column:
+    """Templates as one constant array; they do not grow with the corpus."""
+    return F.from_json(
+        F.lit(json.dumps([k.asDict() for k in known])), "array<struct<license string, pairs array<long>, least int, span int>>"
+    )
+
+
+def _sharing(known: list[Row], held: Column) -> Column:
+    """The templates that share enough pairs with a text to be in it."""
+    return F.filter(_constant(known), lambda t: F.size(F.array_intersect(t["pairs"], held)) >= t["least"])
+
+
 def scan(
-    docs: DataFrame, notices: list[tuple[str, str]] | None = None, threshold: float = 0.8,
-    id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, notices: list[tuple[str, str]] | None = None, licenses: list[tuple[str, str]] | None = None,
+    threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
-    """Every passage that matches a licence notice.
+    """Every passage that matches a licence notice, and every text that is a licence.
 
     Returns ``doc_id``, ``license``, ``dice`` and ``passage``: for each matching line or
     paragraph the template with the highest coefficient (then the first name), and for notices
     amid other text the run of words that matches.  Runs have up to ``(2 - threshold) / threshold``
     times the words of their template; they do not overlap each other and are left out where a
     matching line or paragraph of the document has the same words.  A passage that
-    occurs twice in a document is reported once.  Null and empty texts match nothing.
+    occurs twice in a document is reported once.  ``licenses`` are full texts: a document that as
+    a whole is like one of them is reported with its whole text as the passage, beside the notices in it.  Null and empty texts match nothing.
     """
-    spark = docs.sparkSession
-    given = spark.createDataFrame(notices or templates(), "license string, notice string")
-    tokens = words(F.col("notice"))
-    known = given.select("license", bigrams(tokens).alias("pairs"), F.size(tokens).alias("n")).where("size(pairs) > 0").collect()
     # dice = 2 common / (a + b) >= t needs min(a, b) / max(a, b) >= t / (2 - t), and common / a as well
     ratio = threshold / (2 - threshold) - 1e-9  # sizes right on the bound stay in
-    # a constant of a few thousand numbers: the templates do not grow with the corpus
-    options = F.array(*(
-        F.struct(
-            F.lit(k.license).alias("license"), F.array(*map(F.lit, k.pairs)).alias("pairs"),
-            F.lit(math.ceil(len(k.pairs) * ratio)).alias("least"), F.lit(int((k.n - 1) / ratio)).alias("span"),
-        ) for k in known
-    ))
-    every = sorted({p for k in known for p in k.pairs})
+    short = _known(docs.sparkSession, notices or templates(), ratio)
+    full = _known(docs.sparkSession, licenses or whole_texts(), ratio)
 
     # few documents have enough pairs of any one template; only those are looked at closely
-    held = F.filter("pairs", lambda p: p.isin(every))
+    held = lambda pairs, known: F.filter(pairs, lambda p: p.isin(sorted({p for k in known for p in k.pairs})))
+    enough = lambda pairs, known: F.size(pairs) >= min(k.least for k in known)
+    none = F.slice(_constant(short), 1, 0)
     likely = (
         docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
         .select("*", _once(words(F.col("text"))).alias("tokens"))
         .select("*", _once(_pairs(F.col("tokens"))).alias("pairs"))
-        .select("*", _once(held).alias("held"))
-        .where(F.size("held") >= min(math.ceil(len(k.pairs) * ratio) for k in known))
-        .select("*", _once(F.filter(options, lambda t: F.size(F.array_intersect(t["pairs"], "held")) >= t["least"])).alias("near"))
-        .where(F.size("near") > 0)
+        .select("*", _once(held("pairs", short + full)).alias("legal"))
+        .select("*", _once(held("legal", short)).alias("held"))
+        .where(enough("held", short) | enough("legal", full))
+        .select(
+            "*", _once(F.struct(
+                F.when(enough("held", short), _sharing(short, F.col("held"))).otherwise(none).alias("near"),
+                F.when(enough("legal", full), _sharing(full, F.col("legal"))).otherwise(none).alias("like"),
+            )).alias("t"),
+        )
+        .select("doc_id", "text", "tokens", "pairs", "t.near", "t.like")
+        .where((F.size("near") > 0) | (F.size("like") > 0))
     )
     passages = F.array_distinct(F.concat(F.split("text", r"\R"), F.split("text", r"\R\s*\R")))
-    whole = F.array_compact(F.transform(passages, lambda p: _whole(p, F.col("near"), threshold)))
+    whole = F.array_compact(F.concat(
+        F.array(_whole(F.col("text"), F.col("like"), threshold)),
+        F.transform(passages, lambda p: _whole(p, F.col("near"), threshold)),
+    ))
     runs = F.flatten(F.transform("near", lambda t: _runs(F.col("pairs"), t, threshold)))
     amid = F.transform("runs", lambda r: F.struct(
         r["license"].alias("license"), (-r["distance"]).alias("dice"),

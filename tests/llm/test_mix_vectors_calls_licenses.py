@@ -190,3 +190,18 @@ def test_license_notice_in_a_wide_comment_box(spark):
     assert len(box) > 2 * len(grant)
     (found,) = licenses.scan(spark.createDataFrame([(1, f"Title\n\n{box}\n\nint main")], "doc_id long, text string")).collect()
     assert (found.license, found.dice, found.passage) == ("MIT", 1.0, box)
+
+
+def test_license_files_are_known_as_a_whole(spark):
+    texts = dict(licenses.whole_texts())
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0"} <= set(texts)
+    # the holder and the changed and cut texts are made up
+    holder = "Copyright (c) 2020 Jane Doe\nAll rights reserved.\n\n"
+    rows = [(i, name, holder + text) for i, (name, text) in enumerate(sorted(texts.items()))]
+    rows += [(100 + i, name, " ".join(text.upper().split())) for i, name, text in rows]
+    rows += [(200, None, texts["Apache-2.0"][:5000]), (201, None, texts["MIT"] + " ".join(f"word{i}" for i in range(200))), (202, None, None)]
+    got = licenses.scan(spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, text string")).collect()
+    for i, name, text in rows:
+        found = [(r.license, round(r.dice, 9)) for r in got if text and r.doc_id == i and r.passage.strip() == text.strip()]
+        assert found == ([(name, round(plain_dice(text, texts[name]), 9))] if name else []), (i, name)
+    assert "MIT" in {r.license for r in got if r.doc_id == 201}
