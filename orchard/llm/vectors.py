@@ -97,10 +97,11 @@ def _met_first(a: np.ndarray, b: np.ndarray, bucket: np.ndarray, table: int) ->
 
     ``a`` and ``b`` hold corners by pair, table, choice and part; ``bucket`` holds one corner for each part.
     """
-    both = (a[:, :, :, None] == b[:, :, None]).any(axis=3)
-    lowest = np.where(both, a, np.iinfo(a.dtype).max).min(axis=2)
-    first = both.any(axis=2).all(axis=2).argmax(axis=1)
-    return (first == table) & (lowest[:, table] == bucket).all(axis=1)
+    one, two = (((x == b[:, :, 0]) | (x == b[:, :, 1])) for x in (a[:, :, 0], a[:, :, 1]))
+    first = (one | two).all(axis=2).argmax(axis=1)
+    one, two, (x, y) = one[:, table], two[:, table], (a[:, table, 0], a[:, table, 1])
+    lowest = np.where(one & (~two | (x < y)), x, y)
+    return (first == table) & (lowest == bucket).all(axis=1)
 
 
 def _usable(vector: Column) -> Column:
@@ -124,8 +125,7 @@ def _compare(least: float, rows_in_all: int, bucket_rows: int):
                 rows /= np.abs(rows).max(axis=1, keepdims=True)
                 rows /= np.linalg.norm(rows, axis=1, keepdims=True)
                 corners, parts = corner_count(rows.shape[1]), hash_parts(rows.shape[1], rows_in_all, bucket_rows)
-                places = corners ** np.arange(parts)
-                own_corners = (ends[..., None] // places % corners).astype(np.int32)
+                places, own_corners = corners ** np.arange(parts), None
                 left = np.flatnonzero(part == low)
                 right = np.flatnonzero(part == high)
                 links = np.zeros(len(node), np.int64)
@@ -134,6 +134,10 @@ def _compare(least: float, rows_in_all: int, bucket_rows: int):
                     i, j = np.nonzero(rows[own] @ rows[right].T >= least)
                     i, j = own[i], right[j]
                     i, j = (x[i < j] for x in (i, j)) if low == high else (i, j)
+                    if not len(i):
+                        continue
+                    if own_corners is None:
+                        own_corners = (ends[..., None] // places % corners).astype(np.int32)
                     fresh = np.zeros(len(i), bool)
                     for s in range(0, len(i), 20_000):
                         a, b = (own_corners[x[s : s + 20_000]] for x in (i, j))
