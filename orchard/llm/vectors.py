@@ -93,7 +93,7 @@ def _ends(codes: Column, tables: int) -> Column:
 
 
 def _met_first(a: np.ndarray, b: np.ndarray, bucket: np.ndarray, table: int) -> np.ndarray:
-    """Whether each pair is the given bucket's to report: that of its first shared table and lowest shared corners.
+    """Whether pairs that meet in a bucket are its to report: each pair belongs to its first shared table and lowest shared corners.
 
     ``a`` and ``b`` hold corners by pair, table, choice and part; ``bucket`` holds one corner for each part.
     """
