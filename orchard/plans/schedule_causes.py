overrun_predictors: summarise the cases once, not once for rooms and once for causes

Symptom: overrun_predictors shuffled 287 MB for a case export of 34 MB and read the export twice.
Evidence: The services of each room were gathered from the cases in a branch of their own, so the export was parsed and freed of repeated rows twice, in shuffles of 99 and 138 MB.
Fix: Cases are reduced once to count, mean, variance and extremes for each mix of room, procedure, service and late first case; the rooms' services and all five factors are put together from that small table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1390 -> 834 s, shuffle 3.05 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.34 GB, longest task 55 -> 52 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7149 -> 3821 s, shuffle 18.44 -> 12.29 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.03 GB, longest task 117 -> 109 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1270 -> 892 s, shuffle 3.07 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.34 GB, longest task 52 -> 57 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -15,23 +15,32 @@ from orchard.plans.schedule import LATE_THRESHOLD_MIN, day_window, rebook_from_h
 from orchard.session import materialize
 
 
-def group_shares(rows: DataFrame, value: str) -> DataFrame:
+def summary(value: str) -> list[Column]:
+    """Count, mean, variance and extremes of a value: what :func:`group_shares` needs of a part of a group."""
+    return [F.count(value).alias("size"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance"),
+            F.min(value).alias("low"), F.max(value).alias("high")]
+
+
+def group_shares(rows: DataFrame, value: str | None = None) -> DataFrame:
     """How much of the variance of ``value`` lies between the groups of each factor.
 
-    ``rows`` has ``factor``, ``group_value`` and the value.  Groups are reduced to count, mean
-    and squared deviations from their own mean, which add up without loss however far the
+    ``rows`` has ``factor``, ``group_value`` and the value or, without ``value``, the
+    :func:`summary` of a part of the group; a group may have many parts, none of them empty.
+    Deviations are taken from the factor's mean, so they add up without loss however far the
     values lie from zero.
     """
-    groups = materialize(rows.groupBy("factor", "group_value").agg(
-        F.count(value).alias("size"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance"),
-        F.min(value).alias("low"), F.max(value).alias("high")))
-    centres = groups.groupBy("factor").agg((F.sum(F.col("size") * F.col("mean")) / F.sum("size")).alias("centre"))
-    sums = groups.join(centres, "factor").groupBy("factor").agg(
+    parts = rows if value is None else materialize(rows.groupBy("factor", "group_value").agg(*summary(value)))
+    centres = parts.groupBy("factor").agg((F.sum(F.col("size") * F.col("mean")) / F.sum("size")).alias("centre"))
+    distance = F.col("mean") - F.col("centre")
+    groups = parts.join(centres, "factor").groupBy("factor", "group_value").agg(
+        F.sum("size").alias("size"), F.sum(F.col("size") * distance).alias("distance"),
+        F.sum(F.col("size") * (F.col("variance") + distance ** 2)).alias("squares"),
+        F.min("low").alias("low"), F.max("high").alias("high"))
+    sums = groups.groupBy("factor").agg(
         F.sum("size").alias("n"), F.count("*").alias("group_count"),
-        F.sum(F.col("size") * F.col("variance")).alias("within"),
-        F.sum(F.col("size") * (F.col("mean") - F.col("centre")) ** 2).alias("between"),
-        (F.min("low") < F.max("high")).alias("varies"))
-    total, spare = F.col("within") + F.col("between"), F.col("n") - F.col("group_count")
+        F.sum(F.col("squares") - F.col("distance") ** 2 / F.col("size")).alias("within"),
+        F.sum("squares").alias("total"), (F.min("low") < F.max("high")).alias("varies"))
+    total, spare = F.col("total"), F.col("n") - F.col("group_count")
     adjusted = 1 - (F.col("within") / spare) / (total / (F.col("n") - 1))
     return sums.select(
         "factor", "n", "group_count",
@@ -47,17 +56,19 @@ def overrun_predictors(cases: DataFrame) -> DataFrame:
     left out of it.
     """
     service = F.lower(F.trim("service", F.lit(" \t\n\r\x0b\x0c")))
-    suites = cases.groupBy(F.col("or_suite").alias("_suite")).agg(
-        (F.min(service) < F.max(service)).alias("_shared"))
     day = Window.partitionBy("or_suite", "encounter_date")
     first_late = F.max(F.when(F.col("surgery_order_by_day") == 1, F.col("started_late"))).over(day)
     known = cases.select("or_suite", "cpt_code", "minutes_over_schedule", service.alias("service"), first_late.alias("first_late"))
-    placed = known.where(F.col("minutes_over_schedule").isNotNull()).join(suites, F.col("or_suite") == F.col("_suite"), "left")
+    # one row for each mix of causes: the rooms' services and all groups are put together from these
+    mixes = materialize(known.groupBy("or_suite", "cpt_code", "service", "first_late").agg(*summary("minutes_over_schedule")))
+    suites = mixes.groupBy(F.col("or_suite").alias("_suite")).agg(
+        (F.min("service") < F.max("service")).alias("_shared"))
+    placed = mixes.where(F.col("size") > 0).join(suites, F.col("or_suite") == F.col("_suite"), "left")
     causes = {"service": "service", "or_suite": "or_suite", "cpt_code": "cpt_code",
               "first_case_started_late": "first_late", "suite_shared": "_shared"}
-    rows = placed.select("minutes_over_schedule", F.inline(F.array(*[
+    rows = placed.select("size", "mean", "variance", "low", "high", F.inline(F.array(*[
         F.struct(F.lit(factor).alias("factor"), F.col(c).cast("string").alias("group_value")) for factor, c in causes.items()])))
-    shares = group_shares(rows.where(F.col("group_value").isNotNull()), "minutes_over_schedule")
+    shares = group_shares(rows.where(F.col("group_value").isNotNull()))
     every = cases.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, causes))).alias("factor"))
     return every.join(shares, "factor", "left").fillna(0, ["n", "group_count"])
 

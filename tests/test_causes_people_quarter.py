@@ -1,6 +1,7 @@
 """Causes of lateness, people and the latest quarter against DuckDB, and the laws between jobs."""
 
 import os
+from datetime import date
 
 import numpy as np
 import pytest
@@ -67,6 +68,33 @@ def test_shares_do_not_suffer_from_a_distant_mean(spark):
     assert (got["lone"].explained_share, got["lone"].adjusted_share) == (1.0, None)
 
 
+def test_overrun_predictors_read_the_cases_once(spark):
+    """Made-up cases: a service known only from a case without times, blanks, nulls and a repeated row."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    day = date(2024, 1, 2)
+    rows = [(1, day, 1, 1, 10, "Eyes", 4), (1, day, 2, 0, 11, " eyes\t", 8), (1, day, 2, 0, 11, " eyes\t", 8),
+            (2, day, 1, 0, 10, "Eyes", -2), (2, day, 2, 0, None, None, 0), (2, day, 3, 0, 11, "Feet", None),
+            (None, day, 1, 1, 12, "", 30), (3, None, 1, 0, 12, "Feet", 6)]
+    cases = spark.createDataFrame(
+        spark.sparkContext.parallelize(rows, 2).map(counted),
+        "or_suite bigint, encounter_date date, surgery_order_by_day int, started_late int, cpt_code bigint, service string, minutes_over_schedule bigint")
+    got = {r.factor: tuple(r)[1:] for r in schedule_causes.overrun_predictors(cases).collect()}
+    assert read.value == len(rows)
+    assert {factor: row[:2] for factor, row in got.items()} == {
+        "service": (6, 3), "or_suite": (6, 3), "cpt_code": (6, 3), "first_case_started_late": (7, 2), "suite_shared": (6, 2)}
+    for factor, groups in {"or_suite": [[4, 8, 8], [-2, 0], [6]], "first_case_started_late": [[4, 8, 8, 30], [-2, 0, 6]],
+                           "suite_shared": [[4, 8, 8, 6], [-2, 0]]}.items():
+        every = np.concatenate(groups)
+        within, total = sum(np.var(g) * len(g) for g in groups), np.var(every) * len(every)
+        spare = len(every) - len(groups)
+        assert got[factor][2:] == pytest.approx((1 - within / total, 1 - within / spare / (total / (len(every) - 1))), abs=1e-6)
+
+
 def test_moving_back_begins_a_new_stay(spark):
     """Made-up shop rows: one person orders from two places in turn, another never orders."""
     customers = spark.createDataFrame(
