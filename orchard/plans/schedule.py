@@ -24,6 +24,7 @@ from orchard.functions.timeparse import (
     weekday_sunday0,
 )
 from orchard.operators.quantiles import box_stats, exact_quantiles
+from orchard.session import materialize
 
 TIME_COLUMNS = ["or_schedule", "wheels_in", "start_time", "end_time", "wheels_out"]
 CASE_COLUMNS = [
@@ -685,21 +686,21 @@ def rebook_from_history(cases: DataFrame, step: int = 15) -> DataFrame:
 
 def turnaround_after_late(cases: DataFrame, break_gap: int = 75) -> DataFrame:
     """Turnaround distribution after late and on-time cases, with and without planned breaks."""
-    base = cases.where(F.col("turnaround_time_min").isNotNull()).select(
-        "ended_late", "turnaround_time_min", "scheduled_min_to_next_encounter")
-    pops = base.select(
+    # equal turnarounds are counted first: counts, means and quantiles all come from this small table
+    counted = materialize(cases.where(F.col("turnaround_time_min").isNotNull()).groupBy(
         "ended_late", "turnaround_time_min",
-        F.explode(F.array(
-            F.lit(True),
-            F.when(F.col("scheduled_min_to_next_encounter") < break_gap, F.lit(False)),
-        )).alias("breaks_included"),
+        (F.col("scheduled_min_to_next_encounter") < break_gap).alias("no_break"),
+    ).agg(F.count(F.lit(1)).alias("cases")))
+    pops = counted.select(
+        "ended_late", "turnaround_time_min", "cases",
+        F.explode(F.array(F.lit(True), F.when(F.col("no_break"), F.lit(False)))).alias("breaks_included"),
     ).where(F.col("breaks_included").isNotNull())
     keys = ["ended_late", "breaks_included"]
     stats = pops.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("case_count"),
-        F.avg("turnaround_time_min").alias("avg_turnaround_min"),
+        F.sum("cases").alias("case_count"),
+        (F.sum(F.col("turnaround_time_min") * F.col("cases")) / F.sum("cases")).alias("avg_turnaround_min"),
     )
-    q = exact_quantiles(pops, keys, "turnaround_time_min", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    q = exact_quantiles(pops, keys, "turnaround_time_min", {"q1": 0.25, "median": 0.5, "q3": 0.75}, times="cases")
     return stats.join(q, keys, "left").select(
         *keys, "case_count", "avg_turnaround_min", "q1", "median", "q3")
 
