turnaround_after_late: shuffle a successor's fields once, and only those in use

Symptom: turnaround_after_late still shuffled 198 MB for a case export of 34 MB, 60 MB of it to put cases in day order.
Evidence: The successor's fields were packed in a struct before that shuffle, so four fields travelled beside their own copies, late flags included, which the report leaves out.
Fix: Each field is fetched from the successor by itself, so unused ones are pruned and the others are shuffled once; all reports on gaps between cases share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1228 -> 666 s, shuffle 4.19 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.34 GB, longest task 65 -> 45 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6264 -> 3001 s, shuffle 25.38 -> 12.21 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.03 GB, longest task 150 -> 94 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1247 -> 710 s, shuffle 4.19 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.34 GB, longest task 64 -> 48 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -198,23 +198,25 @@ def enrich_cases(cases: DataFrame, threshold: int = LATE_THRESHOLD_MIN) -> DataF
 
 
 def add_gaps(enriched: DataFrame) -> DataFrame:
-    """Successor's late flags and the gaps to it, from one `lead` of a narrow struct."""
-    nxt = F.lead(
-        F.struct("started_late", "ended_late", "wheels_in", "or_schedule")
-    ).over(day_window())
-    out = enriched.withColumn("_next", nxt)
+    """Successor's late flags and the gaps to it.
+
+    Each field has a `lead` of its own, so that only fields a report uses are shuffled, and once.
+    """
+    w = day_window()
+    fields = ["started_late", "ended_late", "wheels_in", "or_schedule"]
+    out = enriched.withColumns({f"_next_{c}": F.lead(c).over(w) for c in fields})
     return out.withColumns({
-        "next_started_late": F.coalesce(F.col("_next.started_late"), F.lit(0)),
-        "next_ended_late": F.coalesce(F.col("_next.ended_late"), F.lit(0)),
-        "turnaround_time_min": minutes_between(F.col("wheels_out"), F.col("_next.wheels_in")),
+        "next_started_late": F.coalesce(F.col("_next_started_late"), F.lit(0)),
+        "next_ended_late": F.coalesce(F.col("_next_ended_late"), F.lit(0)),
+        "turnaround_time_min": minutes_between(F.col("wheels_out"), F.col("_next_wheels_in")),
         "time_to_next_scheduled_case_min": minutes_between(
-            F.col("wheels_out"), F.col("_next.or_schedule")
+            F.col("wheels_out"), F.col("_next_or_schedule")
         ),
         "scheduled_min_to_next_encounter": minutes_between(
-            F.col("scheduled_end_time"), F.col("_next.or_schedule")
+            F.col("scheduled_end_time"), F.col("_next_or_schedule")
         ),
-        "next_or_schedule": F.col("_next.or_schedule"),
-    }).drop("_next")
+        "next_or_schedule": F.col("_next_or_schedule"),
+    }).drop(*[f"_next_{c}" for c in fields])
 
 
 def add_neighbours(enriched: DataFrame) -> DataFrame:

@@ -65,3 +65,8 @@ PAIRS = {
 def test_schedule_job_matches_reference(spark, data_root, name):
     data_dir = os.path.join(data_root, "odd")
     assert_same_rows(getattr(jobs, name)(spark, data_dir), data_dir, PAIRS[name])
+
+
+def test_gaps_shuffle_no_fields_that_a_report_leaves_out(spark, sf0001):
+    plan = jobs.turnaround_overall(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "turnaround_time_min" in plan and "_late" not in plan
